@@ -8,6 +8,8 @@ Casts pin DuckDB's wider integer and decimal results to the Spark types.
 
 from __future__ import annotations
 
+from matchlake.plans.schema import CONTRACTS as _C
+
 # Shared building blocks -----------------------------------------------------------------
 
 _TRIM = "trim({c}, ' ')"
@@ -377,3 +379,125 @@ f AS (SELECT DISTINCT Match_SK, trim(match_winner, ' ') AS w, trim(Win_Margin, '
 SELECT v.match_id, CAST(versions AS BIGINT) AS versions, first_sk, last_sk,
   f1.w IS DISTINCT FROM f2.w AS winner_changed, f1.m IS DISTINCT FROM f2.m AS margin_changed
 FROM v JOIN f f1 ON f1.Match_SK = v.first_sk JOIN f f2 ON f2.Match_SK = v.last_sk"""
+
+
+# Validation --------------------------------------------------------------------------------
+
+# Raw columns that arrive as text, per table (all other declared columns arrive typed).
+TEXT_COLUMNS = {
+    "teams": {"Team_Name"},
+    "players": {"Player_Name", "DOB", "Batting_hand", "Bowling_skill", "Country_Name"},
+    "match_info": {
+        "Team1", "Team2", "match_date", "Venue_Name", "City_Name", "Country_Name", "Toss_Winner",
+        "match_winner", "Toss_Name", "Win_Type", "Outcome_Type", "ManOfMach", "Win_Margin",
+    },
+    "player_match": {
+        "Player_Name", "DOB", "Batting_hand", "Bowling_skill", "Country_Name", "Role_Desc", "Player_team",
+        "Opposit_Team", "Batting_Status", "Bowling_Status", "Player_Captain", "Opposit_captain",
+        "Player_keeper", "Opposit_keeper",
+    },
+    "ball_by_ball": {"Team_Batting", "Team_Bowling", "Extra_Type", "Out_type", "Match_Date"},
+}
+_WS = r"[\s\x0b\x1c-\x1f\x85\xa0]"
+
+
+def _rule_case(table: str, field) -> str | None:
+    """CASE expression naming the first rule a column breaks, or None if it has no rules."""
+    c = field.name
+    text = c in TEXT_COLUMNS[table]
+    missing = f"({c} IS NULL" + (f" OR regexp_full_match({c}, '{_WS}*(N/A|NA|null|NULL)?{_WS}*')" if text else "")
+    missing += f" OR isnan({c}))" if field.kind == "float" and not text else ")"
+    whens = []
+    if field.required:
+        whens.append(f"WHEN {missing} THEN 'required'")
+    if field.kind == "int" and text:
+        whens.append(f"WHEN NOT {missing} AND NOT regexp_full_match({c}, '{_WS}*[+-]?[0-9]+(\\.0)?{_WS}*') THEN 'type'")
+    if field.kind == "date" and text:
+        whens.append(f"WHEN NOT {missing} AND NOT regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN 'date_format'")
+    if field.non_negative:
+        whens.append(f"WHEN NOT {missing} AND {c} < 0 THEN 'non_negative'")
+    return f"CASE {' '.join(whens)} END" if whens else None
+
+
+def _violations_sql(contract) -> str:
+    ids = ", ".join(contract.row_ids)
+    parts = []
+    for f in contract.fields:
+        case = _rule_case(contract.table, f)
+        if case:
+            parts.append(
+                f"SELECT {ids}, '{f.name}' AS column_name, {case} AS rule, CAST({f.name} AS VARCHAR) AS value "
+                f"FROM {contract.table}"
+            )
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE rule IS NOT NULL"
+
+
+def _any_rule(contract) -> str:
+    cases = [_rule_case(contract.table, f) for f in contract.fields]
+    return " OR ".join(f"({c}) IS NOT NULL" for c in cases if c) or "FALSE"
+
+
+def _summary_sql(contract) -> str:
+    return (
+        f"SELECT '{contract.table}' AS \"table\", CAST(count(*) AS BIGINT) AS total, CAST(count(*) AS BIGINT) AS validated, "
+        f"CAST(count(*) - count(CASE WHEN {_any_rule(contract)} THEN 1 END) AS BIGINT) AS passed, "
+        f"CAST(count(CASE WHEN {_any_rule(contract)} THEN 1 END) AS BIGINT) AS failed, "
+        f"count(CASE WHEN {_any_rule(contract)} THEN 1 END) = 0 AS is_valid FROM {contract.table}"
+    )
+
+
+def _examples_sql(contract, k: int = 5) -> str:
+    order = list(contract.order_keys) + [c for c in contract.columns if c not in contract.order_keys]
+    order_by = ", ".join(f"{c} ASC NULLS FIRST" for c in order)
+    parts = []
+    for f in contract.fields:
+        case = _rule_case(contract.table, f)
+        if case:
+            parts.append(
+                f"SELECT rr, '{f.name}' AS column_name, {case} AS rule, CAST({f.name} AS VARCHAR) AS value FROM top"
+            )
+    return (
+        f"WITH failing AS (SELECT *, row_number() OVER (ORDER BY {order_by}) AS rr FROM {contract.table} "
+        f"WHERE {_any_rule(contract)}),\ntop AS (SELECT * FROM failing WHERE rr <= {k})\n"
+        f"SELECT '{contract.table}' AS \"table\", CAST(rr AS INTEGER) AS row_rank, column_name, rule, value, "
+        f"CAST(greatest((SELECT count(*) FROM failing) - {k}, 0) AS BIGINT) AS more_failing_rows FROM (\n"
+        + "\nUNION ALL\n".join(parts)
+        + "\n) WHERE rule IS NOT NULL"
+    )
+
+
+TEAMS_VIOLATIONS_SQL = _violations_sql(_C["teams"])
+PLAYERS_VIOLATIONS_SQL = _violations_sql(_C["players"])
+MATCH_INFO_VIOLATIONS_SQL = _violations_sql(_C["match_info"])
+PLAYER_MATCH_VIOLATIONS_SQL = _violations_sql(_C["player_match"])
+DELIVERIES_VIOLATIONS_SQL = _violations_sql(_C["ball_by_ball"])
+RAW_VALIDATION_REPORT_SQL = "\nUNION ALL\n".join(_summary_sql(_C[t]) for t in _C)
+VALIDATION_EXAMPLES_SQL = "\nUNION ALL\n".join(f"SELECT * FROM ({_examples_sql(_C[t])})" for t in _C)
+
+NEGATIVE_VALUE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(min({c}) AS INTEGER) AS min_value "
+    f"FROM ball_by_ball WHERE {c} < 0 HAVING count(*) > 0"
+    for c in ("Runs_Scored", "Extra_runs", "Wides", "Legbyes", "Byes", "Noballs", "Penalty")
+)
+
+DATE_FORMAT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", '{c}' AS column_name, {c} AS value, CAST(count(*) AS BIGINT) AS rows FROM {t} "
+    f"WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '{_WS}*(N/A|NA|null|NULL)?{_WS}*') "
+    f"AND NOT regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') GROUP BY {c}"
+    for t, c in (("players", "DOB"), ("match_info", "match_date"), ("player_match", "DOB"), ("ball_by_ball", "Match_Date"))
+)
+
+SENTINEL_MISSING_COUNTS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", '{c}' AS column_name, "
+    f"CAST(count(CASE WHEN regexp_full_match({c}, '{_WS}*(N/A|NA|null|NULL)?{_WS}*') THEN 1 END) AS BIGINT) "
+    f"AS sentinel_values FROM {t}"
+    for t in _C
+    for c in _C[t].columns
+    if c in TEXT_COLUMNS[t]
+) + "\n) WHERE sentinel_values > 0"
+
+TABLE_PREVIEW_SQL = "SELECT * FROM ball_by_ball ORDER BY " + ", ".join(
+    f"{c} ASC NULLS FIRST"
+    for c in ["MatcH_id", "Innings_No", "Over_id", "Ball_id"]
+    + [c for c in _C["ball_by_ball"].columns if c not in ("MatcH_id", "Innings_No", "Over_id", "Ball_id")]
+) + " LIMIT 5"
