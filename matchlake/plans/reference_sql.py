@@ -501,3 +501,57 @@ TABLE_PREVIEW_SQL = "SELECT * FROM ball_by_ball ORDER BY " + ", ".join(
     for c in ["MatcH_id", "Innings_No", "Over_id", "Ball_id"]
     + [c for c in _C["ball_by_ball"].columns if c not in ("MatcH_id", "Innings_No", "Over_id", "Ball_id")]
 ) + " LIMIT 5"
+
+
+# Jobs --------------------------------------------------------------------------------------
+
+MATCH_UPSERT_SQL = f"""WITH cm AS ({CLEAN_MATCHES_SELECT})
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY Match_SK DESC) AS rn FROM cm) WHERE rn = 1"""
+
+SEASON_RELOAD_SQL = f"WITH {FACT_CTE} SELECT * FROM fact WHERE season = 2017"
+
+QUARANTINE_SPLIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", CAST(count(*) - count(CASE WHEN {_any_rule(_C[t])} THEN 1 END) AS BIGINT) AS passing, "
+    f"CAST(count(CASE WHEN {_any_rule(_C[t])} THEN 1 END) AS BIGINT) AS quarantined FROM {t}"
+    for t in _C
+)
+
+RAW_TO_SILVER_SQL = """SELECT 'teams' AS "table", CAST(count(DISTINCT Team_Id) AS BIGINT) AS rows FROM teams
+UNION ALL SELECT 'players', CAST(count(*) AS BIGINT) FROM players
+UNION ALL SELECT 'match_info', CAST(count(*) AS BIGINT) FROM match_info
+UNION ALL SELECT 'player_match', CAST(count(*) AS BIGINT) FROM player_match WHERE Player_Id <> -1
+UNION ALL SELECT 'ball_by_ball', CAST(count(*) AS BIGINT) FROM ball_by_ball"""
+
+SILVER_TO_GOLD_SQL = f"""WITH cm AS ({CLEAN_MATCHES_SELECT})
+SELECT 'dim_team' AS "table", CAST(count(DISTINCT Team_Id) AS BIGINT) AS rows FROM teams
+UNION ALL SELECT 'dim_player', CAST(count(DISTINCT Player_Id) AS BIGINT) FROM players
+UNION ALL SELECT 'dim_match', CAST(count(DISTINCT match_id) AS BIGINT) FROM match_info
+UNION ALL SELECT 'dim_date', CAST(count(DISTINCT match_date) AS BIGINT) FROM cm
+UNION ALL SELECT 'fact_deliveries', CAST(count(*) AS BIGINT) FROM ball_by_ball"""
+
+_REPORT_SQL = {
+    "wins_per_team": WINS_PER_TEAM_SQL,
+    "wins_per_season": WINS_PER_SEASON_SQL,
+    "toss_win_correlation": TOSS_WIN_CORRELATION_SQL,
+    "top_run_scorers": TOP_RUN_SCORERS_SQL,
+    "top_strike_rates": TOP_STRIKE_RATES_SQL,
+    "boundary_counts": BOUNDARY_COUNTS_SQL,
+    "top_wicket_takers": TOP_WICKET_TAKERS_SQL,
+    "best_economy_rates": BEST_ECONOMY_RATES_SQL,
+    "dismissal_type_mix": DISMISSAL_TYPE_MIX_SQL,
+    "runs_per_season": RUNS_PER_SEASON_SQL,
+    "top_scoring_venues": TOP_SCORING_VENUES_SQL,
+    "powerplay_run_share": POWERPLAY_RUN_SHARE_SQL,
+    "dismissal_share": DISMISSAL_SHARE_SQL,
+}
+
+GOLD_REPORT_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"table\", CAST(count(*) AS BIGINT) AS rows FROM ({sql})" for name, sql in _REPORT_SQL.items()
+)
+
+FULL_REFRESH_SQL = (
+    f"SELECT 'silver' AS layer, * FROM ({RAW_TO_SILVER_SQL})\nUNION ALL\n"
+    f"SELECT 'gold', * FROM ({SILVER_TO_GOLD_SQL})\nUNION ALL\n"
+    f"SELECT 'report', * FROM ({GOLD_REPORT_TABLES_SQL})"
+)
