@@ -155,3 +155,22 @@ DELIVERY_NONE_KEYS = (
 
 # player_match columns that are always empty in the extract and are dropped in silver.
 PLAYER_MATCH_DEAD_COLUMNS = ("Batting_Status", "Bowling_Status")
+
+
+# Spark types of the raw delivery extract, declared up front for streaming and CSV reads.
+_DELIVERY_TEXT = {"Team_Batting", "Team_Bowling", "Extra_Type", "Out_type", "Match_Date"}
+_DELIVERY_LONG = {
+    "MatcH_id", "Striker", "Non_Striker", "Bowler", "Player_Out", "Fielders", "Striker_match_SK", "StrikerSK",
+    "NonStriker_match_SK", "NONStriker_SK", "Fielder_match_SK", "Fielder_SK", "Bowler_match_SK", "BOWLER_SK",
+    "PlayerOut_match_SK", "BattingTeam_SK", "BowlingTeam_SK", "Player_out_sk",
+}
+
+
+def raw_delivery_ddl() -> str:
+    """DDL schema of the raw ball_by_ball extract in column order."""
+    def kind(c: str) -> str:
+        if c in _DELIVERY_TEXT:
+            return "string"
+        return "bigint" if c in _DELIVERY_LONG else "int"
+
+    return ", ".join(f"{c} {kind(c)}" for c in BALL_BY_BALL.columns)
