@@ -1,0 +1,56 @@
+"""Elo ratings against a plain sequential computation, in one block and in many."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+
+from matchlake.plans import from_raw, ratings
+
+
+def brute_force_elo(rows):
+    rows = sorted(rows, key=lambda r: (r["match_date"], r["match_id"]))
+    rating, played = {}, {}
+    for r in rows:
+        t1, t2, w = r["Team1"], r["Team2"], r["match_winner"]
+        a, b = rating.setdefault(t1, 1500.0), rating.setdefault(t2, 1500.0)
+        played.setdefault(t1, 0)
+        played.setdefault(t2, 0)
+        if w not in (t1, t2):
+            continue
+        e = 1 / (1 + 10 ** ((b - a) / 400))
+        d = 20 * ((1.0 if w == t1 else 0.0) - e)
+        rating[t1], rating[t2] = a + d, b - d
+        played[t1] += 1
+        played[t2] += 1
+    return {t: (rating[t], played[t]) for t in rating}
+
+
+@pytest.mark.parametrize("block", [1_000_000, 7])
+def test_elo_matches_sequential_replay(spark, sf001, block):
+    dim = from_raw.dim_match(spark, sf001)
+    want = brute_force_elo(ratings.eligible_matches(dim).collect())
+    got = {r["team"]: (r["rating"], r["rated_matches"]) for r in ratings.elo_ratings(spark, dim, block).collect()}
+    assert set(got) == set(want)
+    for t, (r, n) in want.items():
+        assert got[t][0] == pytest.approx(r, abs=1e-9)
+        assert got[t][1] == n
+
+
+def test_elo_odd_matches(spark):
+    # Made-up matches: a draw-like no-result, a self-match and an unknown date are ignored.
+    dim = spark.createDataFrame(
+        [
+            (1, "A", "B", dt.date(2010, 4, 1), "A"),
+            (2, "B", "C", dt.date(2010, 4, 1), None),
+            (3, "A", "A", dt.date(2010, 4, 2), "A"),
+            (4, "C", "A", None, "C"),
+            (5, "C", "A", dt.date(2010, 4, 3), "NULL"),
+        ],
+        "match_id bigint, Team1 string, Team2 string, match_date date, match_winner string",
+    )
+    got = {r["team"]: (r["rating"], r["rated_matches"]) for r in ratings.elo_ratings(spark, dim).collect()}
+    assert got["A"] == (pytest.approx(1510.0), 1)
+    assert got["B"] == (pytest.approx(1490.0), 1)
+    assert got["C"] == (pytest.approx(1500.0), 0)
