@@ -38,8 +38,9 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """Keep one row per ``keys``: the one with the lowest ``order`` values.
 
     Ties on ``order`` are broken by the remaining columns, so the survivor is fully
-    determined by the data. Implemented as ``min(struct(...))`` in a hash aggregate, which
-    combines map-side: a key holding a third of all rows still ships one row per task.
+    determined by the data. Implemented as ``min(struct(...))`` in a partial-then-final
+    aggregate (sort-based, as struct buffers are not fixed width), which combines map-side:
+    a key holding a third of all rows still ships one row per task to the shuffle.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.min(F.struct(*order, *rest)).alias("_first")
@@ -92,12 +93,15 @@ def resolve_id_or_name(
     names = bounded_broadcast(name_lookup(lookup, name_col, id_col))
     out = df
     for i, c in enumerate(columns):
-        alias = f"_lk{i}"
-        side = names.select(F.col("_name").alias(f"{alias}_name"), F.col("_id").alias(f"{alias}_id"))
-        text = trim_spaces(F.col(c))
-        out = out.join(side, text == F.col(f"{alias}_name"), "left")
-        out = out.withColumn(c, F.coalesce(int_text(F.col(c)), F.col(f"{alias}_id"))).drop(
-            f"{alias}_name", f"{alias}_id"
+        # The same lookup plan is joined once per column under a different alias, so
+        # Spark builds and broadcasts it once and reuses the exchange.
+        side = names.alias(f"_lk{i}")
+        out = out.join(side, trim_spaces(out[c]) == F.col(f"_lk{i}._name"), "left")
+        out = out.select(
+            *[
+                F.coalesce(int_text(out[x]), F.col(f"_lk{i}._id")).alias(x) if x == c else out[x]
+                for x in df.columns
+            ]
         )
     return out
 

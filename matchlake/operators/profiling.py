@@ -22,7 +22,7 @@ def missing_counts(df: DataFrame) -> DataFrame:
     One aggregate pass computes the row count and every column's count together; the
     single result row is then unpivoted.
     """
-    return profile(df, "table")
+    return profile(df, "").select("column_name", "missing")
 
 
 def profile(df: DataFrame, table: str) -> DataFrame:

@@ -37,7 +37,21 @@ def is_missing(c: Column, dtype: DataType) -> Column:
     return cond
 
 
-def _type_bad(c: Column, kind: str, dtype: DataType) -> Column | None:
+def normalize_missing(c: Column, dtype: DataType) -> Column:
+    """The value with NaN and sentinel texts turned into NULL; other values unchanged
+    (strings keep their spaces)."""
+    return F.when(~is_missing(c, dtype), c)
+
+
+def check_required(c: Column, dtype: DataType) -> Column:
+    """Failing condition of a required column: the value is missing after normalizing."""
+    return is_missing(c, dtype)
+
+
+def check_type(c: Column, kind: str, dtype: DataType) -> Column | None:
+    """Failing condition of the declared kind, or None when the stored type already
+    guarantees it. Integer text is an optional sign, digits and an optional ``.0`` after
+    trimming white space; float text must parse as a double; any text is a valid str."""
     if kind == "int":
         if isinstance(dtype, StringType):
             return ~lenient_int_text(c)
@@ -49,32 +63,42 @@ def _type_bad(c: Column, kind: str, dtype: DataType) -> Column | None:
     return None
 
 
-def _numeric(c: Column, dtype: DataType) -> Column:
-    return c.try_cast("double") if isinstance(dtype, StringType) else c
+def check_date_format(c: Column) -> Column:
+    """Failing condition of date text: not exactly 1-2 digits/1-2 digits/4 digits.
+
+    Shape only: an impossible date such as 13/45/2011 passes, a padded one fails."""
+    return ~c.rlike(DATE_SHAPE)
+
+
+def check_non_negative(c: Column, dtype: DataType) -> Column:
+    """Failing condition of a non-negative column: the value is below 0."""
+    value = c.try_cast("double") if isinstance(dtype, StringType) else c
+    return F.coalesce(value < 0, F.lit(False))
 
 
 def field_rules(contract, name: str, dtype: DataType) -> list[tuple[str, Column]]:
     """Ordered (rule, failing condition) pairs for one present column; each condition is
-    NULL-safe (never NULL) and applies only where the earlier ones did not fire."""
+    NULL-safe (never NULL) and applies only where the earlier ones did not fire, so a
+    column reports at most its first failure."""
     f = contract.field(name)
     c = F.col(name)
-    missing = is_missing(c, dtype)
+    missing = check_required(c, dtype)
     rules: list[tuple[str, Column]] = []
     if f.required:
         rules.append(("required", missing))
     present = ~missing
-    bad_type = _type_bad(c, f.kind, dtype)
+    bad_type = check_type(c, f.kind, dtype)
     if bad_type is not None:
         rules.append(("type", present & F.coalesce(bad_type, F.lit(False))))
         present = present & ~F.coalesce(bad_type, F.lit(False))
     if f.kind == "date" and isinstance(dtype, StringType):
-        rules.append(("date_format", present & ~c.rlike(DATE_SHAPE)))
+        rules.append(("date_format", present & check_date_format(c)))
     if f.non_negative and isinstance(dtype, (StringType, NumericType)):
-        rules.append(("non_negative", present & F.coalesce(_numeric(c, dtype) < 0, F.lit(False))))
+        rules.append(("non_negative", present & check_non_negative(c, dtype)))
     return rules
 
 
-def drift(df: DataFrame, contract) -> tuple[list[str], list[str], list[str]]:
+def check_schema_drift(df: DataFrame, contract) -> tuple[list[str], list[str], list[str]]:
     """(unexpected, missing required, missing optional) column names, each sorted."""
     cols = set(df.columns)
     unexpected = sorted(cols - set(contract.columns))
@@ -85,7 +109,7 @@ def drift(df: DataFrame, contract) -> tuple[list[str], list[str], list[str]]:
 
 def fails(df: DataFrame, contract) -> Column:
     """True when the row breaks any rule (or the table's columns drift from the contract)."""
-    unexpected, missing_req, _ = drift(df, contract)
+    unexpected, missing_req, _ = check_schema_drift(df, contract)
     if unexpected or missing_req:
         return F.lit(True)
     cond = F.lit(False)
@@ -110,7 +134,7 @@ def violations_array(df: DataFrame, contract) -> Column:
             expr = F.when(cond, hit) if expr is None else expr.when(cond, hit)
         if expr is not None:
             items.append(expr)
-    unexpected, missing_req, _ = drift(df, contract)
+    unexpected, missing_req, _ = check_schema_drift(df, contract)
     for name in unexpected:
         items.append(
             F.struct(
@@ -128,6 +152,12 @@ def violations_array(df: DataFrame, contract) -> Column:
     return F.array_compact(F.array(*items))
 
 
+def validate_rows(df: DataFrame, contract, sample_size: int | None = None) -> DataFrame:
+    """The checked rows with an ``errors`` array holding every violation of each row."""
+    rows = sample(df, sample_size)
+    return rows.withColumn("errors", violations_array(rows, contract))
+
+
 def sample(df: DataFrame, sample_size: int | None) -> DataFrame:
     """All rows when ``sample_size`` is None, else the first ``sample_size`` rows."""
     return df if sample_size is None else df.limit(sample_size)
@@ -139,7 +169,7 @@ def violations(df: DataFrame, contract, ids: Sequence[str], sample_size: int | N
     return rows.select(*ids, F.inline(violations_array(rows, contract)))
 
 
-def summary(df: DataFrame, contract, sample_size: int | None = None) -> DataFrame:
+def validation_summary(df: DataFrame, contract, sample_size: int | None = None) -> DataFrame:
     """One row: table, total, validated, passed, failed and is_valid (true when none failed)."""
     validated = sample(df, sample_size)
     failed = validated.agg(
@@ -159,7 +189,7 @@ def summary(df: DataFrame, contract, sample_size: int | None = None) -> DataFram
     )
 
 
-def examples(df: DataFrame, contract, k: int = 5) -> DataFrame:
+def validation_examples(df: DataFrame, contract, k: int = 5) -> DataFrame:
     """All violations of the first ``k`` failing rows in key order, and how many more failed.
 
     Failing rows are ordered by the contract's key columns, then every other column in
@@ -183,7 +213,7 @@ def examples(df: DataFrame, contract, k: int = 5) -> DataFrame:
 
 def schema_drift(df: DataFrame, contract) -> DataFrame:
     """One row: unexpected, missing required and missing optional columns, and rows_failing."""
-    unexpected, missing_req, missing_opt = drift(df, contract)
+    unexpected, missing_req, missing_opt = check_schema_drift(df, contract)
 
     def arr(xs: list[str]) -> Column:
         return F.array(*[F.lit(x) for x in xs]).cast("array<string>") if xs else F.array().cast("array<string>")
@@ -196,3 +226,8 @@ def schema_drift(df: DataFrame, contract) -> DataFrame:
         arr(missing_opt).alias("missing_optional"),
         F.col("rows_failing").cast("bigint").alias("rows_failing"),
     )
+
+
+summary = validation_summary
+examples = validation_examples
+drift = check_schema_drift

@@ -7,6 +7,7 @@ functions at the bottom run them over a folder of raw tables.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from matchlake.operators import profiling, quality
 from matchlake.plans.schema import CONTRACTS, RAW_TABLES
 from matchlake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
@@ -35,6 +38,15 @@ def table_violations(df: DataFrame, table: str) -> DataFrame:
     return quality.violations(df, contract, contract.row_ids)
 
 
+def validate_all(raw: Mapping[str, DataFrame], sample_size: int | None = None) -> DataFrame:
+    """Per table with a row contract: total, validated, passed, failed and is_valid.
+    Tables without a contract are skipped with a warning."""
+    for t in raw:
+        if t not in CONTRACTS:
+            log.warning("no row contract for table %s; not validated", t)
+    return validation_report(raw, sample_size)
+
+
 def validation_report(raw: Mapping[str, DataFrame], sample_size: int | None = None) -> DataFrame:
     """Per table: total, validated, passed, failed and is_valid."""
     return _union([quality.summary(df, CONTRACTS[t], sample_size) for t, df in raw.items() if t in CONTRACTS])
