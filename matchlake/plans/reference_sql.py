@@ -555,3 +555,60 @@ FULL_REFRESH_SQL = (
     f"SELECT 'gold', * FROM ({SILVER_TO_GOLD_SQL})\nUNION ALL\n"
     f"SELECT 'report', * FROM ({GOLD_REPORT_TABLES_SQL})"
 )
+
+
+# Profiles and drift -----------------------------------------------------------------------
+
+_SPARK_TYPE = (
+    "CASE typeof({c}) WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' "
+    "WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(typeof({c})) END"
+)
+
+
+def _profile_sql(contract) -> str:
+    cols = contract.columns
+    parts = []
+    for i, c in enumerate(cols):
+        nan = f" OR isnan({c})" if any(f.name == c and f.kind == "float" for f in contract.fields) else ""
+        parts.append(
+            f"SELECT '{contract.table}' AS \"table\", '{c}' AS column_name, (SELECT {_SPARK_TYPE.format(c=c)} "
+            f"FROM {contract.table} LIMIT 1) AS data_type, CAST({i + 1} AS INTEGER) AS position, "
+            f"CAST(count(*) AS BIGINT) AS rows, CAST({len(cols)} AS BIGINT) AS columns, "
+            f"CAST(count(CASE WHEN {c} IS NULL{nan} THEN 1 END) AS BIGINT) AS missing, "
+            f"CASE WHEN count(*) <> 0 THEN 100.0::DOUBLE * count(CASE WHEN {c} IS NULL{nan} THEN 1 END) / count(*) END "
+            f"AS missing_pct FROM {contract.table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_PROFILE_REPORT_SQL = "\nUNION ALL\n".join(_profile_sql(_C[t]) for t in _C)
+
+
+def _drift_sql(contract) -> str:
+    t = contract.table
+
+    def values(names):
+        if not names:
+            return "(SELECT CAST(NULL AS VARCHAR) AS c WHERE FALSE) v"
+        return "(VALUES " + ", ".join(f"('{n}')" for n in names) + ") v(c)"
+
+    present = f"(SELECT column_name FROM information_schema.columns WHERE table_name = '{t}')"
+    declared = ", ".join(f"'{c}'" for c in contract.columns)
+    unexpected = (
+        f"coalesce((SELECT list_sort(list(column_name)) FROM information_schema.columns "
+        f"WHERE table_name = '{t}' AND column_name NOT IN ({declared})), []::VARCHAR[])"
+    )
+    missing_req = (
+        f"coalesce((SELECT list_sort(list(c)) FROM {values(contract.required)} WHERE c NOT IN {present}), []::VARCHAR[])"
+    )
+    missing_opt = (
+        f"coalesce((SELECT list_sort(list(c)) FROM {values(contract.optional)} WHERE c NOT IN {present}), []::VARCHAR[])"
+    )
+    return (
+        f"SELECT '{t}' AS \"table\", {unexpected} AS unexpected_columns, {missing_req} AS missing_required, "
+        f"{missing_opt} AS missing_optional, CAST(CASE WHEN len({unexpected}) > 0 OR len({missing_req}) > 0 "
+        f"THEN (SELECT count(*) FROM {t}) ELSE 0 END AS BIGINT) AS rows_failing"
+    )
+
+
+SCHEMA_DRIFT_CHECK_SQL = "\nUNION ALL\n".join(_drift_sql(_C[t]) for t in _C)
