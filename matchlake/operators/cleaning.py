@@ -60,15 +60,23 @@ def drop_dead_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.drop(*names)
 
 
+_SIZE_CHECKS: dict[tuple[int, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. Beyond the bound the DataFrame is
     returned unhinted and Spark picks a shuffle join (or AQE converts it at run time).
+    The outcome is remembered per session for semantically equal plans, so building many
+    plans over the same lookup runs the check once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def name_lookup(lookup: DataFrame, name_col: str, id_col: str) -> DataFrame:
@@ -95,15 +103,9 @@ def resolve_id_or_name(
     for i, c in enumerate(columns):
         # The same lookup plan is joined once per column under a different alias, so
         # Spark builds and broadcasts it once and reuses the exchange.
-        side = names.alias(f"_lk{i}")
-        out = out.join(side, trim_spaces(out[c]) == F.col(f"_lk{i}._name"), "left")
-        out = out.select(
-            *[
-                F.coalesce(int_text(out[x]), F.col(f"_lk{i}._id")).alias(x) if x == c else out[x]
-                for x in df.columns
-            ]
-        )
-    return out
+        out = out.join(names.alias(f"_lk{i}"), trim_spaces(df[c]) == F.col(f"_lk{i}._name"), "left")
+    resolved = {c: F.coalesce(int_text(df[c]), F.col(f"_lk{i}._id")) for i, c in enumerate(columns)}
+    return out.select(*[resolved[x].alias(x) if x in resolved else df[x] for x in df.columns])
 
 
 def nullify_sentinel_keys(df: DataFrame, columns: Iterable[str], sentinel: int = -1) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions import is_int_text
+from matchlake.functions import is_int_text, trim_spaces
 from matchlake.operators.cleaning import (
     dedupe_by_key,
     drop_dead_columns,
@@ -65,17 +65,26 @@ def clean_player_match(player_match: DataFrame) -> DataFrame:
 
 def clean_deliveries(deliveries: DataFrame, clean_team_rows: DataFrame) -> DataFrame:
     """Trim text, resolve the two team columns (id text or team name) to int ids, parse
-    ``Match_Date`` and turn -1 "none" keys into NULL. The row count never changes."""
-    return (
-        deliveries.transform(trim_strings)
-        .transform(
-            lambda d: resolve_id_or_name(
-                d, ["Team_Batting", "Team_Bowling"], clean_team_rows, "Team_Name", "Team_Id"
-            )
-        )
-        .withColumn("Match_Date", parse_date("Match_Date"))
-        .transform(lambda d: nullify_sentinel_keys(d, DELIVERY_NONE_KEYS))
-    )
+    ``Match_Date`` and turn -1 "none" keys into NULL. The row count never changes.
+
+    The team lookups are joined first; every other repair is then one projection.
+    """
+    teams = ["Team_Batting", "Team_Bowling"]
+    resolved = resolve_id_or_name(deliveries, teams, clean_team_rows, "Team_Name", "Team_Id")
+    types = dict(deliveries.dtypes)
+
+    def repaired(c: str):
+        if c in teams:
+            return F.col(c)
+        if c == "Match_Date":
+            return parse_date(c)
+        if c in DELIVERY_NONE_KEYS:
+            return F.nullif(F.col(c), F.lit(-1).cast(types[c]))
+        if types[c] == "string":
+            return trim_spaces(c)
+        return F.col(c)
+
+    return resolved.select(*[repaired(c).alias(c) for c in deliveries.columns])
 
 
 def build_silver(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

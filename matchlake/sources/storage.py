@@ -1,9 +1,9 @@
 """Where jobs keep their outputs and lineage cuts: the cluster's shared checkpoint folder.
 
 Jobs never invent machine-local paths on a cluster. The base folder is the session's
-``spark.checkpoint.dir`` (the shared folder every executor can reach). Only when the
-session names none, as in a local test run, is a fresh temporary folder created and
-registered as the checkpoint directory.
+``spark.checkpoint.dir`` (the shared folder every executor can reach). Only a local-mode
+session that names none (a test run on one machine) gets a fresh temporary folder; on a
+cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="matchlake-")
         spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:
