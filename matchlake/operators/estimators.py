@@ -11,14 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Relative standard deviation asked of the HyperLogLog++ sketch. 0.015 gives 2^13 registers
+# (about 1.15% actual standard error), so a 5% error bound sits beyond four standard
+# errors, while the aggregation buffer stays half the size of the 2^14-register sketch.
+DISTINCT_RSD = 0.015
 # Accuracy of the quantile sketch: the rank error is at most 1 / QUANTILE_ACCURACY of rows.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(c: Column, rsd: float = DISTINCT_RSD) -> Column:
-    """HyperLogLog++ estimate of distinct non-NULL values (about 1% relative error)."""
+    """HyperLogLog++ estimate of distinct non-NULL values (about 1.15% standard error)."""
     return F.approx_count_distinct(c, rsd).cast("bigint")
 
 

@@ -243,3 +243,18 @@ def season_mismatch_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 def match_corrections_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Matches that arrived in several versions, and what changed."""
     return reports.match_corrections_report(_raw(spark, raw_dir, "match_info"))
+
+
+def season_top_run_scorers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The five leading run scorers of each season."""
+    return reports.season_top_run_scorers(fact_deliveries(spark, raw_dir), dim_player(spark, raw_dir))
+
+
+def bowler_phase_economy(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Economy per bowler and innings phase."""
+    return reports.bowler_phase_economy(fact_deliveries(spark, raw_dir))
+
+
+def fielding_dismissals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Catches, run outs and stumpings per fielder."""
+    return reports.fielding_dismissals(clean_deliveries(spark, raw_dir))

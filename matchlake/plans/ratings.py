@@ -79,17 +79,21 @@ def elo_ratings(spark: SparkSession, dim_match: DataFrame, block_matches: int =
     if n == 0:
         return teams.select("team", F.lit(START_RATING).alias("rating"), F.lit(0).cast("bigint").alias("rated_matches"))
     blocks = max(1, math.ceil(n / block_matches))
-    staged = f"{shared_dir(spark)}/matchlake-runs/elo/{uuid.uuid4().hex}"
-    (
-        matches.repartitionByRange(blocks, "match_date", "match_id")
-        .withColumn("block", F.spark_partition_id())
-        .write.partitionBy("block")
-        .parquet(staged)
-    )
-    stored = spark.read.parquet(staged)
     state: dict[str, tuple[float, int]] = {}
-    for b in range(blocks):
-        block = stored.where(F.col("block") == b).drop("block")
+    if blocks == 1:
+        # Everything fits in one block: replay it straight from the plan.
+        parts = [matches]
+    else:
+        staged = f"{shared_dir(spark)}/matchlake-runs/elo/{uuid.uuid4().hex}"
+        (
+            matches.repartitionByRange(blocks, "match_date", "match_id")
+            .withColumn("block", F.spark_partition_id())
+            .write.partitionBy("block")
+            .parquet(staged)
+        )
+        stored = spark.read.parquet(staged)
+        parts = [stored.where(F.col("block") == b).drop("block") for b in range(blocks)]
+    for b, block in enumerate(parts):
         out = block.groupBy(F.lit(b).alias("_b")).applyInPandas(_replay(dict(state)), _STATE_SCHEMA)
         state = {r["team"]: (r["rating"], r["rated_matches"]) for r in out.collect()}
     final = spark.createDataFrame([(t, r, c) for t, (r, c) in state.items()], _STATE_SCHEMA)

@@ -612,3 +612,33 @@ def _drift_sql(contract) -> str:
 
 
 SCHEMA_DRIFT_CHECK_SQL = "\nUNION ALL\n".join(_drift_sql(_C[t]) for t in _C)
+
+
+# Further player reports --------------------------------------------------------------------
+
+SEASON_TOP_RUN_SCORERS_SQL = f"""WITH {LIGHT_FACT_CTE}, {DIM_PLAYER_CTE},
+per AS (SELECT season, striker_id, CAST(coalesce(sum(Runs_Scored), 0) AS BIGINT) AS runs FROM fact
+        WHERE season IS NOT NULL AND striker_id IS NOT NULL GROUP BY season, striker_id),
+named AS (SELECT per.*, Player_Name,
+                 row_number() OVER (PARTITION BY season ORDER BY runs DESC, striker_id) AS rk
+          FROM per JOIN dim_player ON striker_id = Player_Id)
+SELECT season, CAST(rk AS INTEGER) AS rank, striker_id AS player_id, Player_Name, runs FROM named WHERE rk <= 5"""
+
+BOWLER_PHASE_ECONOMY_SQL = f"""WITH {LIGHT_FACT_CTE},
+p AS (SELECT bowler_id, Ball_id, Runs_Scored + Wides + Noballs AS c,
+             CASE WHEN Over_id BETWEEN 1 AND 6 THEN 'powerplay' WHEN Over_id BETWEEN 7 AND 15 THEN 'middle'
+                  WHEN Over_id BETWEEN 16 AND 20 THEN 'death' END AS phase
+      FROM fact WHERE bowler_id IS NOT NULL AND bowler_id <> -1)
+SELECT bowler_id AS player_id, phase, CAST(count(Ball_id) AS BIGINT) AS balls,
+  CAST(coalesce(sum(c), 0) AS BIGINT) AS conceded,
+  CASE WHEN count(Ball_id) <> 0 THEN coalesce(sum(c), 0) / (count(Ball_id) / 6.0::DOUBLE) END AS economy
+FROM p WHERE phase IS NOT NULL GROUP BY bowler_id, phase"""
+
+FIELDING_DISMISSALS_SQL = """WITH f AS (
+  SELECT nullif(Fielders, -1) AS player_id, lower(trim(Out_type, ' ')) AS k FROM ball_by_ball)
+SELECT player_id, CAST(count(CASE WHEN k = 'caught' THEN 1 END) AS BIGINT) AS catches,
+  CAST(count(CASE WHEN k = 'run out' THEN 1 END) AS BIGINT) AS run_outs,
+  CAST(count(CASE WHEN k = 'stumped' THEN 1 END) AS BIGINT) AS stumpings,
+  CAST(count(CASE WHEN k IN ('caught', 'run out', 'stumped') THEN 1 END) AS BIGINT) AS dismissals
+FROM f WHERE player_id IS NOT NULL GROUP BY player_id
+HAVING count(CASE WHEN k IN ('caught', 'run out', 'stumped') THEN 1 END) > 0"""

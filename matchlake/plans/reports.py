@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from matchlake.functions import trim_spaces
 from matchlake.operators.metrics import frequency, leaderboard, per_over, rate, total
@@ -513,3 +514,60 @@ def match_corrections_report(matches: DataFrame) -> DataFrame:
         (~F.col("_f.w").eqNullSafe(F.col("_l.w"))).alias("winner_changed"),
         (~F.col("_f.m").eqNullSafe(F.col("_l.m"))).alias("margin_changed"),
     )
+
+
+# --- further player reports -------------------------------------------------------------------
+
+SEASON_TOP_N = 5
+# Out_type values (lower-cased) credited to a fielder, by kind of dismissal.
+FIELDING_KINDS = (("catches", "caught"), ("run_outs", "run out"), ("stumpings", "stumped"))
+
+
+def season_top_run_scorers(fact: DataFrame, dim_player: DataFrame, n: int = SEASON_TOP_N) -> DataFrame:
+    """The ``n`` leading run scorers of each season, ranked 1..n (ties to the lower id).
+
+    Runs are summed per (season, striker) first. The per-season ranking filters on
+    ``row_number() <= n``, which Spark plans as a partial window group limit before the
+    shuffle, so a season receives at most ``n`` rows per upstream task.
+    """
+    per = (
+        fact.where(F.col("season").isNotNull() & F.col("striker_id").isNotNull())
+        .groupBy("season", "striker_id")
+        .agg(total("Runs_Scored").alias("runs"))
+        .join(_names(dim_player), F.col("striker_id") == F.col("Player_Id"), "inner")
+    )
+    ranked = per.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("season").orderBy(F.col("runs").desc(), F.col("striker_id")))
+    )
+    return ranked.where(F.col("rank") <= n).select(
+        "season", F.col("rank").cast("int").alias("rank"), F.col("striker_id").alias("player_id"), "Player_Name", "runs"
+    )
+
+
+def bowler_phase_economy(fact: DataFrame) -> DataFrame:
+    """Per bowler and innings phase: balls, runs conceded and economy."""
+    over = F.col("Over_id")
+    phase = None
+    for name, lo, hi in PHASES:
+        cond = (over >= lo) & (over <= hi)
+        phase = F.when(cond, F.lit(name)) if phase is None else phase.when(cond, F.lit(name))
+    return (
+        fact.where(F.col("bowler_id").isNotNull() & (F.col("bowler_id") != -1))
+        .select(F.col("bowler_id").alias("player_id"), phase.alias("phase"), "Ball_id", "Runs_Scored", "Wides", "Noballs")
+        .where(F.col("phase").isNotNull())
+        .groupBy("player_id", "phase")
+        .agg(F.count("Ball_id").alias("balls"), total(_conceded()).alias("conceded"))
+        .withColumn("economy", per_over(F.col("conceded"), F.col("balls")))
+    )
+
+
+def fielding_dismissals(clean_delivery_rows: DataFrame) -> DataFrame:
+    """Per fielder (the Fielders key, -1 already NULL): catches, run outs and stumpings."""
+    kind = F.lower(F.col("Out_type"))
+    return (
+        clean_delivery_rows.where(F.col("Fielders").isNotNull())
+        .groupBy(F.col("Fielders").alias("player_id"))
+        .agg(*[F.count(F.when(kind == F.lit(text), F.lit(1))).alias(name) for name, text in FIELDING_KINDS])
+        .withColumn("dismissals", F.col("catches") + F.col("run_outs") + F.col("stumpings"))
+        .where(F.col("dismissals") > 0)
+    )

@@ -59,3 +59,8 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_validation_has_no_python(spark, sf001):
     plan = _plan(validation.deliveries_violations(spark, sf001))
     assert "EvalPython" not in plan
+
+
+def test_per_season_top_k_limits_before_the_shuffle(spark, sf001):
+    plan = _plan(from_raw.season_top_run_scorers(spark, sf001))
+    assert "WindowGroupLimit" in plan
