@@ -9,6 +9,7 @@ from matchlake.functions.text import (
     is_sentinel,
     lenient_int_text,
     parse_mdy_date,
+    strip_whitespace,
     trim_spaces,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "is_sentinel",
     "lenient_int_text",
     "parse_mdy_date",
+    "strip_whitespace",
     "trim_spaces",
 ]

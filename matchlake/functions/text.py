@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 # case-sensitive): empty, N/A, NA, null, NULL.
 SENTINELS = ("", "N/A", "NA", "null", "NULL")
 
-# White space as Python's str.strip() sees it: Unicode white space plus the ASCII
-# separators 0x1c-0x1f.
-_WS = r"[\s\x1c-\x1f]"
+# White space as Python's str.strip() sees it: ASCII tab to carriage return, the separators
+# 0x1c-0x1f, space, NEL, no-break space and the Unicode space characters.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Month/day/year text: 1-2 digits, slash, 1-2 digits, slash, 4 digits, nothing else.
 DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
-_SENTINEL_RE = r"(?U)^" + _WS + r"*(N/A|NA|null|NULL)?" + _WS + r"*\z"
 _INT_RE = r"^[+-]?[0-9]+\z"
-_LENIENT_INT_RE = r"(?U)^" + _WS + r"*[+-]?[0-9]+(\.0)?" + _WS + r"*\z"
+_LENIENT_INT_RE = r"^[+-]?[0-9]+(\.0)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -35,9 +37,16 @@ def trim_spaces(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(" "))
 
 
+def strip_whitespace(c: str | Column) -> Column:
+    """Strip leading and trailing white space of any kind (as Python's ``str.strip``)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
+
+
 def is_sentinel(c: str | Column) -> Column:
-    """True when the text, trimmed of white space, is one of ``SENTINELS``; NULL stays NULL."""
-    return _col(c).rlike(_SENTINEL_RE)
+    """True when the text, stripped of white space, is one of ``SENTINELS``; NULL stays NULL.
+
+    A set lookup on the stripped text: no regular expression per row."""
+    return strip_whitespace(c).isin(*SENTINELS)
 
 
 def is_int_text(c: str | Column) -> Column:
@@ -55,8 +64,8 @@ def int_text(c: str | Column) -> Column:
 
 
 def lenient_int_text(c: str | Column) -> Column:
-    """True when text, trimmed of white space, is an integer with an optional ``.0``."""
-    return _col(c).rlike(_LENIENT_INT_RE)
+    """True when text, stripped of white space, is an integer with an optional ``.0``."""
+    return strip_whitespace(c).rlike(_LENIENT_INT_RE)
 
 
 def parse_mdy_date(c: str | Column) -> Column:

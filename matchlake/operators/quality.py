@@ -164,9 +164,12 @@ def sample(df: DataFrame, sample_size: int | None) -> DataFrame:
 
 
 def violations(df: DataFrame, contract, ids: Sequence[str], sample_size: int | None = None) -> DataFrame:
-    """One row per violation: the row's ``ids``, column_name, rule and raw value as text."""
+    """One row per violation: the row's ``ids``, column_name, rule and raw value as text.
+
+    Rows are first filtered on the cheap failing flag, so the per-violation structs are
+    built only for rows that break a rule."""
     rows = sample(df, sample_size)
-    return rows.select(*ids, F.inline(violations_array(rows, contract)))
+    return rows.where(fails(rows, contract)).select(*ids, F.inline(violations_array(rows, contract)))
 
 
 def validation_summary(df: DataFrame, contract, sample_size: int | None = None) -> DataFrame:
