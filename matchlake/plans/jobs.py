@@ -279,25 +279,49 @@ def latest_versions(matches: DataFrame) -> DataFrame:
     return ranked.drop("_neg_sk")
 
 
-def match_upsert(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
+MATCH_BUCKETS = 64  # hash buckets of match_id in the stored silver match table
+
+
+def _bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def match_upsert(spark: SparkSession, incoming: DataFrame, table: str, buckets: int = MATCH_BUCKETS) -> DataFrame:
     """Merge cleaned match rows into the silver match table at ``table`` by match_id.
 
     A new match_id is inserted; an existing one is replaced by a row with a higher
     ``Match_SK``. The merge is a max-by-key over (stored rows + incoming rows), so any
-    split, order or repetition of the incoming rows gives the same table. The merged
-    result is checkpointed to the shared folder before it replaces the stored table,
-    because Spark cannot overwrite a path that the same plan still reads.
+    split, order or repetition of the incoming rows gives the same table.
+
+    The table is stored partitioned by a hash bucket of match_id. A merge reads and
+    rewrites only the buckets that incoming rows touch (dynamic partition overwrite), so
+    its cost follows the size of the batch, not of the table. The merged buckets are
+    checkpointed to the shared folder first, because Spark cannot overwrite partitions
+    that the same plan still reads.
     """
     shared_dir(spark)
-    cleaned = silver.clean_matches(incoming)
+    cleaned = silver.clean_matches(incoming).withColumn("bucket", _bucket("match_id", buckets))
+    mode = "dynamic"
     if path_exists(spark, table):
-        current = spark.read.parquet(table).select(*cleaned.columns)
+        stored = spark.read.parquet(table)
+        if "bucket" in stored.columns:
+            touched = cleaned.select("bucket").distinct()
+            current = stored.join(touched, "bucket", "left_semi").select(*cleaned.columns)
+        else:
+            # A table in the unbucketed layout is merged whole and rewritten bucketed once.
+            current = stored.withColumn("bucket", _bucket("match_id", buckets)).select(*cleaned.columns)
+            mode = "static"
         merged = latest_versions(current.unionByName(cleaned))
     else:
         merged = latest_versions(cleaned)
     merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
+        .partitionBy("bucket")
+        .parquet(table)
+    )
+    return spark.read.parquet(table).drop("bucket").select(*incoming.columns)
 
 
 # --- runs over a folder of raw tables ------------------------------------------------------------

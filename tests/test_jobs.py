@@ -104,3 +104,28 @@ def test_quarantine_split_puts_each_row_once(spark, raw, tmp_path):
         assert passing + quarantined == raw[table].count()
         q = read_table(spark, f"{tmp_path}/q", table)
         assert q.where(F.size("violations") == 0).count() == 0
+
+
+def test_match_upsert_rewrites_only_touched_buckets(spark, data_dir, tmp_path):
+    import glob
+    import os
+
+    matches = spark.read.parquet(f"{data_dir}/sf0.001/match_info.parquet")
+    table = f"{tmp_path}/matches"
+    jobs.match_upsert(spark, matches, table)
+
+    def files():
+        return {p: os.path.getmtime(p) for p in glob.glob(f"{table}/bucket=*/*.parquet")}
+
+    before = files()
+    one = matches.orderBy("Match_SK").limit(1)
+    # A made-up correction: the same match under a higher surrogate key and a new winner.
+    fix = one.withColumn("Match_SK", F.col("Match_SK") + 10_000_000).withColumn("match_winner", F.lit("Fixed XI"))
+    out = jobs.match_upsert(spark, fix, table)
+    after = files()
+    changed = {os.path.dirname(p) for p in set(before) ^ set(after)}
+    assert len(changed) == 1
+    mid = one.collect()[0]["match_id"]
+    row = out.where(F.col("match_id") == mid).collect()
+    assert len(row) == 1 and row[0]["match_winner"] == "Fixed XI"
+    assert out.count() == matches.select("match_id").distinct().count()
