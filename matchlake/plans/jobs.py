@@ -239,9 +239,9 @@ def quarantine_split(raw: Mapping[str, DataFrame], silver_dir: str, quarantine_d
     parts = []
     for name, df in raw.items():
         contract = CONTRACTS[name]
-        flagged = df.withColumn("violations", quality.violations_array(df, contract))
-        passing = flagged.where(F.size("violations") == 0).drop("violations")
-        failing = flagged.where(F.size("violations") > 0)
+        bad = quality.fails(df, contract)
+        passing = df.where(~bad)
+        failing = df.where(bad).withColumn("violations", quality.violations_array(df, contract))
         write_table(_CLEANERS[name](passing, raw.get("teams")), silver_dir, name)
         write_table(failing, quarantine_dir, name)
         quarantined = read_table(spark, quarantine_dir, name).select(F.count(F.lit(1))).scalar()

@@ -28,8 +28,10 @@ from matchlake.operators import quality
 from matchlake.plans import reports, silver
 from matchlake.plans.schema import CONTRACTS, raw_delivery_ddl
 
+MAX_FILES_PER_TRIGGER = 100  # landing files taken per micro-batch
 
-def arriving_deliveries(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+
+def arriving_deliveries(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Raw delivery files in ``landing_dir`` as a stream, oldest files first."""
     return (
         spark.readStream.schema(raw_delivery_ddl())
@@ -51,7 +53,7 @@ def ingest_deliveries(
     teams: DataFrame,
     silver_path: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> None:
     """Clean every delivery file not yet processed and append it to ``silver_path``.
 
@@ -113,7 +115,7 @@ def delivery_measures(raw: DataFrame) -> DataFrame:
 
 
 def innings_scoreboard(
-    spark: SparkSession, landing_dir: str, change_table: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, change_table: str, checkpoint: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
 ) -> None:
     """Keep running innings totals (deliveries, runs with extras, extras, wickets)."""
     stream = arriving_deliveries(spark, landing_dir, max_files_per_trigger)
@@ -128,11 +130,12 @@ def scoreboard(spark: SparkSession, change_table: str) -> DataFrame:
 
 
 def validation_monitor(
-    spark: SparkSession, landing_dir: str, change_table: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, change_table: str, checkpoint: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
 ) -> None:
     """Keep running counts of delivery rule violations per column and rule."""
     stream = arriving_deliveries(spark, landing_dir, max_files_per_trigger)
-    found = stream.select(F.inline(quality.violations_array(stream, CONTRACTS["ball_by_ball"])))
+    contract = CONTRACTS["ball_by_ball"]
+    found = stream.where(quality.fails(stream, contract)).select(F.inline(quality.violations_array(stream, contract)))
     counts = found.groupBy("column_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
     _run_updates(counts, change_table, checkpoint)
 

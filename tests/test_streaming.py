@@ -28,10 +28,10 @@ def test_ingest_restart_writes_each_row_once(spark, data_dir, tmp_path):
     teams = spark.read.parquet(f"{data_dir}/sf0.001/teams.parquet")
     base = str(tmp_path)
     _land(first, f"{base}/landing", 3)
-    deliveries.ingest_deliveries(spark, f"{base}/landing", teams, f"{base}/silver", f"{base}/ckpt")
-    deliveries.ingest_deliveries(spark, f"{base}/landing", teams, f"{base}/silver", f"{base}/ckpt")
+    deliveries.ingest_deliveries(spark, f"{base}/landing", teams, f"{base}/silver", f"{base}/ckpt", 1)
+    deliveries.ingest_deliveries(spark, f"{base}/landing", teams, f"{base}/silver", f"{base}/ckpt", 1)
     _land(second, f"{base}/landing", 3)
-    deliveries.ingest_deliveries(spark, f"{base}/landing", teams, f"{base}/silver", f"{base}/ckpt")
+    deliveries.ingest_deliveries(spark, f"{base}/landing", teams, f"{base}/silver", f"{base}/ckpt", 1)
     out = spark.read.parquet(f"{base}/silver")
     assert out.count() == raw.count()
     assert _same(out, silver.clean_deliveries(raw, silver.clean_teams(teams)))
