@@ -108,7 +108,12 @@ def resolve_id_or_name(
     return out.select(*[resolved[x].alias(x) if x in resolved else df[x] for x in df.columns])
 
 
+def sentinel_to_null(c: str, dtype: str, sentinel: int = -1) -> Column:
+    """``c`` with ``sentinel`` (a "none" key such as -1) turned into NULL."""
+    return F.nullif(F.col(c), F.lit(sentinel).cast(dtype))
+
+
 def nullify_sentinel_keys(df: DataFrame, columns: Iterable[str], sentinel: int = -1) -> DataFrame:
     """Turn ``sentinel`` into NULL in the listed columns that are present."""
-    present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: F.nullif(F.col(c), F.lit(sentinel).cast(df.schema[c].dataType)) for c in present})
+    types = dict(df.dtypes)
+    return df.withColumns({c: sentinel_to_null(c, types[c], sentinel) for c in columns if c in types})

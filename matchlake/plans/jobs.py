@@ -35,22 +35,6 @@ from matchlake.sources.tables import (
 
 log = logging.getLogger(__name__)
 
-REPORT_TABLES = (
-    "wins_per_team",
-    "wins_per_season",
-    "toss_win_correlation",
-    "top_run_scorers",
-    "top_strike_rates",
-    "boundary_counts",
-    "top_wicket_takers",
-    "best_economy_rates",
-    "dismissal_type_mix",
-    "runs_per_season",
-    "top_scoring_venues",
-    "powerplay_run_share",
-    "dismissal_share",
-)
-
 # Gold tables and the silver tables each one is built from.
 GOLD_INPUTS = {
     "dim_team": ("teams",),

@@ -18,7 +18,7 @@ from matchlake.operators.cleaning import (
     dedupe_by_key,
     drop_dead_columns,
     drop_sentinel_rows,
-    nullify_sentinel_keys,
+    sentinel_to_null,
     parse_date,
     resolve_id_or_name,
     safe_int,
@@ -79,7 +79,7 @@ def clean_deliveries(deliveries: DataFrame, clean_team_rows: DataFrame) -> DataF
         if c == "Match_Date":
             return parse_date(c)
         if c in DELIVERY_NONE_KEYS:
-            return F.nullif(F.col(c), F.lit(-1).cast(types[c]))
+            return sentinel_to_null(c, types[c])
         if types[c] == "string":
             return trim_spaces(c)
         return F.col(c)
