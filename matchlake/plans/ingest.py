@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.operators.frames import union_all
 from matchlake.plans.schema import CONTRACTS
 from matchlake.sources.tables import read_csv_tables
 
@@ -36,7 +37,4 @@ def csv_load_report(loaded: Mapping[str, DataFrame]) -> DataFrame:
                 F.lit(df.columns == declared).alias("header_matches"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)

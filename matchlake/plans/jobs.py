@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators import quality
 from matchlake.operators.cleaning import dedupe_by_key
+from matchlake.operators.frames import union_all
 from matchlake.plans import from_raw, gold, reports, silver, validation
 from matchlake.plans.schema import CONTRACTS, GOLD_TABLES, RAW_TABLES
 from matchlake.sources.storage import job_dir, path_exists, shared_dir
@@ -62,13 +63,6 @@ REPORT_INPUTS = {
 }
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def write_validation(raw: Mapping[str, DataFrame], quality_dir: str) -> None:
     """Validate every row of every raw table and store the report and the violations.
 
@@ -192,7 +186,7 @@ def full_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str
     s = raw_to_silver(raw, f"{out_dir}/silver", f"{out_dir}/quality")
     g = silver_to_gold(spark, f"{out_dir}/silver", f"{out_dir}/gold", require_all=False)
     r = gold_report_tables(spark, f"{out_dir}/gold", f"{out_dir}/report", require_all=False)
-    return _union(
+    return union_all(
         [
             s.select(F.lit("silver").alias("layer"), "table", "rows"),
             g.select(F.lit("gold").alias("layer"), "table", "rows"),
@@ -236,7 +230,7 @@ def quarantine_split(raw: Mapping[str, DataFrame], silver_dir: str, quarantine_d
                 quarantined.alias("quarantined"),
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def write_fact_store(fact: DataFrame, store: str) -> None:

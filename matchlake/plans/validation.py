@@ -15,19 +15,13 @@ from pyspark.sql import functions as F
 
 from matchlake.functions import DATE_SHAPE, is_sentinel
 from matchlake.operators import profiling, quality
+from matchlake.operators.frames import union_all
 from matchlake.plans.schema import CONTRACTS, RAW_TABLES
 from matchlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def _raw_set(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, raw_dir, t) for t in RAW_TABLES}
 
@@ -49,27 +43,27 @@ def validate_all(raw: Mapping[str, DataFrame], sample_size: int | None = None) -
 
 def validation_report(raw: Mapping[str, DataFrame], sample_size: int | None = None) -> DataFrame:
     """Per table: total, validated, passed, failed and is_valid."""
-    return _union([quality.summary(df, CONTRACTS[t], sample_size) for t, df in raw.items() if t in CONTRACTS])
+    return union_all([quality.summary(df, CONTRACTS[t], sample_size) for t, df in raw.items() if t in CONTRACTS])
 
 
 def validation_examples(raw: Mapping[str, DataFrame], k: int = 5) -> DataFrame:
     """Violations of the first ``k`` failing rows per table, with the count beyond them."""
-    return _union([quality.examples(df, CONTRACTS[t], k) for t, df in raw.items() if t in CONTRACTS])
+    return union_all([quality.examples(df, CONTRACTS[t], k) for t, df in raw.items() if t in CONTRACTS])
 
 
 def schema_drift(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: unexpected, missing required and missing optional columns."""
-    return _union([quality.schema_drift(df, CONTRACTS[t]) for t, df in raw.items() if t in CONTRACTS])
+    return union_all([quality.schema_drift(df, CONTRACTS[t]) for t, df in raw.items() if t in CONTRACTS])
 
 
 def profile_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of every table: type, position, counts and missing values."""
-    return _union([profiling.profile(df, t) for t, df in raw.items()])
+    return union_all([profiling.profile(df, t) for t, df in raw.items()])
 
 
 def sentinel_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per string column: non-NULL values that are sentinel texts (count above 0)."""
-    return _union([profiling.sentinel_counts(df, t) for t, df in raw.items()])
+    return union_all([profiling.sentinel_counts(df, t) for t, df in raw.items()])
 
 
 def date_format_report(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -90,7 +84,7 @@ def date_format_report(raw: Mapping[str, DataFrame]) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(t).alias("table"), F.lit(f.name).alias("column_name"), "value", "rows")
             )
-    return _union(parts)
+    return union_all(parts)
 
 
 def negative_values(df: DataFrame, table: str = "ball_by_ball") -> DataFrame:

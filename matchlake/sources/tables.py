@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from matchlake.operators.frames import union_all
+
 log = logging.getLogger(__name__)
 
 
@@ -157,7 +159,4 @@ def row_counts(spark: SparkSession, base_dir: str, names: Iterable[str], label:
         read_table(spark, base_dir, n).select(F.lit(n).alias(label), F.count(F.lit(1)).alias("rows"))
         for n in names
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)

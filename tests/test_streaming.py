@@ -84,3 +84,35 @@ def test_stream_sources_declare_schema(spark, data_dir, tmp_path):
     stream = deliveries.arriving_deliveries(spark, f"{tmp_path}/landing")
     assert stream.isStreaming
     assert stream.schema == raw.schema
+
+
+def test_stop_mid_stream_then_restart_is_exactly_once(spark, data_dir, tmp_path):
+    import threading
+    import time
+
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/ball_by_ball.parquet")
+    teams = spark.read.parquet(f"{data_dir}/sf0.001/teams.parquet")
+    base = str(tmp_path)
+    _land(raw, f"{base}/landing", 8)
+    errors = []
+
+    def run():
+        try:
+            deliveries.ingest_deliveries(spark, f"{base}/landing", teams, f"{base}/silver", f"{base}/ckpt", 1)
+        except Exception as err:  # a stop from outside may surface as an error; the restart must still be exact
+            errors.append(err)
+
+    worker = threading.Thread(target=run)
+    worker.start()
+    deadline = time.time() + 120
+    while time.time() < deadline and not spark.streams.active:
+        time.sleep(0.05)
+    while time.time() < deadline and spark.streams.active and spark.streams.active[0].lastProgress is None:
+        time.sleep(0.05)
+    for query in spark.streams.active:
+        query.stop()
+    worker.join(120)
+    deliveries.ingest_deliveries(spark, f"{base}/landing", teams, f"{base}/silver", f"{base}/ckpt", 1)
+    out = spark.read.parquet(f"{base}/silver")
+    assert out.count() == raw.count()
+    assert _same(out, silver.clean_deliveries(raw, silver.clean_teams(teams)))
