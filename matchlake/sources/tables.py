@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -121,16 +121,15 @@ def write_table(df: DataFrame, base_dir: str, name: str, partition_by: Iterable[
     """Write ``df`` as ``<base_dir>/<name>.parquet``, replacing earlier output.
 
     The write is distributed: each task writes its own part file; nothing passes through
-    the driver. The row count is observed during the write itself and logged.
+    the driver. Jobs count what they wrote from the stored files (``row_counts``).
     """
     path = table_path(base_dir, name)
-    seen = Observation(f"write_{name}")
-    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(path)
-    log.info("wrote %s rows to %s", seen.get.get("rows"), path)
+    log.info("wrote table %s to %s", name, path)
     return path
 
 
