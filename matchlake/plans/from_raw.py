@@ -258,3 +258,10 @@ def bowler_phase_economy(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fielding_dismissals(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Catches, run outs and stumpings per fielder."""
     return reports.fielding_dismissals(clean_deliveries(spark, raw_dir))
+
+
+def chase_success_by_venue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How often the side batting second won, per venue and season."""
+    return reports.chase_success_by_venue(
+        fact_deliveries(spark, raw_dir), dim_match(spark, raw_dir), dim_team(spark, raw_dir)
+    )

@@ -642,3 +642,17 @@ SELECT player_id, CAST(count(CASE WHEN k = 'caught' THEN 1 END) AS BIGINT) AS ca
   CAST(count(CASE WHEN k IN ('caught', 'run out', 'stumped') THEN 1 END) AS BIGINT) AS dismissals
 FROM f WHERE player_id IS NOT NULL GROUP BY player_id
 HAVING count(CASE WHEN k IN ('caught', 'run out', 'stumped') THEN 1 END) > 0"""
+
+CHASE_SUCCESS_BY_VENUE_SQL = f"""WITH {FACT_CTE}, {DIM_MATCH_CTE},
+chasers AS (SELECT f.match_id, t.Team_Name AS chaser
+            FROM (SELECT match_id, min(batting_team_id) AS team_id FROM fact
+                  WHERE Innings_No = 2 AND batting_team_id IS NOT NULL GROUP BY match_id) f
+            JOIN clean_teams t ON t.Team_Id = f.team_id),
+known AS (SELECT m.Venue_Name AS venue, m.Season_Year AS season, c.chaser, m.match_winner
+          FROM dim_match m JOIN chasers c USING (match_id)
+          WHERE m.Venue_Name IS NOT NULL AND (m.match_winner = m.Team1 OR m.match_winner = m.Team2)
+            AND (c.chaser = m.Team1 OR c.chaser = m.Team2))
+SELECT venue, season, CAST(count(*) AS BIGINT) AS matches,
+  CAST(count(CASE WHEN chaser = match_winner THEN 1 END) AS BIGINT) AS chases_won,
+  100.0::DOUBLE * count(CASE WHEN chaser = match_winner THEN 1 END) / count(*) AS chase_win_pct
+FROM known GROUP BY venue, season"""

@@ -571,3 +571,33 @@ def fielding_dismissals(clean_delivery_rows: DataFrame) -> DataFrame:
         .withColumn("dismissals", F.col("catches") + F.col("run_outs") + F.col("stumpings"))
         .where(F.col("dismissals") > 0)
     )
+
+
+def chase_success_by_venue(fact: DataFrame, dim_match: DataFrame, dim_team: DataFrame) -> DataFrame:
+    """Per venue and season: decided matches with a known chasing side, and how often the
+    side batting second won.
+
+    The chasing side of a match is the batting team of its second innings (the lowest
+    resolved team id among those deliveries). Deliveries are reduced to one row per match
+    before any join. A match counts when its venue is known, its winner is one of its two
+    teams, and its chasing side's name is one of them too.
+    """
+    chasers = (
+        fact.where((F.col("Innings_No") == 2) & F.col("batting_team_id").isNotNull())
+        .groupBy("match_id")
+        .agg(F.min("batting_team_id").alias("team_id"))
+        .join(dim_team.select(F.col("Team_Id").alias("team_id"), F.col("Team_Name").alias("chaser")), "team_id")
+    )
+    decided = dim_match.where(
+        F.col("Venue_Name").isNotNull()
+        & ((F.col("match_winner") == F.col("Team1")) | (F.col("match_winner") == F.col("Team2")))
+    ).select("match_id", F.col("Venue_Name").alias("venue"), F.col("Season_Year").alias("season"), "Team1", "Team2", "match_winner")
+    known = decided.join(chasers, "match_id").where((F.col("chaser") == F.col("Team1")) | (F.col("chaser") == F.col("Team2")))
+    return (
+        known.groupBy("venue", "season")
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.count(F.when(F.col("chaser") == F.col("match_winner"), F.lit(1))).alias("chases_won"),
+        )
+        .withColumn("chase_win_pct", rate(F.col("chases_won"), F.col("matches"), 100.0))
+    )
