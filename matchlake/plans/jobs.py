@@ -45,6 +45,9 @@ GOLD_INPUTS = {
     "fact_deliveries": ("ball_by_ball",),
 }
 
+# Gold tables stored partitioned: the fact by season, so season filters prune files.
+GOLD_LAYOUT = {"fact_deliveries": ("season",)}
+
 # Report tables and the gold tables each one reads.
 REPORT_INPUTS = {
     "wins_per_team": ("dim_match",),
@@ -128,7 +131,7 @@ def silver_to_gold(spark: SparkSession, silver_dir: str, gold_dir: str, require_
     star = buildable_gold(silver_tables)
     if not star:
         raise FileNotFoundError(f"no silver input for any gold table under {silver_dir}")
-    results = write_tables(star, gold_dir)
+    results = write_tables(star, gold_dir, GOLD_LAYOUT)
     require_written(results)
     return row_counts(spark, gold_dir, [r.table for r in results])
 

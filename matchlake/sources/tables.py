@@ -133,12 +133,17 @@ def write_table(df: DataFrame, base_dir: str, name: str, partition_by: Iterable[
     return path
 
 
-def write_tables(frames: Mapping[str, DataFrame], base_dir: str) -> list[WriteResult]:
-    """Write a table set. Every write is attempted; failures are logged and reported."""
+def write_tables(
+    frames: Mapping[str, DataFrame], base_dir: str, partition_by: Mapping[str, Iterable[str]] | None = None
+) -> list[WriteResult]:
+    """Write a table set. Every write is attempted; failures are logged and reported.
+
+    ``partition_by`` optionally names partition columns per table."""
     results = []
+    layout = partition_by or {}
     for name, df in frames.items():
         try:
-            results.append(WriteResult(name, write_table(df, base_dir, name), True))
+            results.append(WriteResult(name, write_table(df, base_dir, name, layout.get(name, ())), True))
         except Exception as err:  # every table is attempted; callers decide on failures
             log.error("writing %s failed: %s", name, err)
             results.append(WriteResult(name, table_path(base_dir, name), False, str(err)))
