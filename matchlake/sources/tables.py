@@ -68,7 +68,13 @@ def read_csv(spark: SparkSession, path: str, columns: Iterable[str] | None = Non
     the header names are read from the file and every column is still read as text.
     A missing path raises ``FileNotFoundError``.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if columns is None:
         try:
             head = reader.option("inferSchema", False).csv(path)
