@@ -174,3 +174,26 @@ def raw_delivery_ddl() -> str:
         return "bigint" if c in _DELIVERY_LONG else "int"
 
     return ", ".join(f"{c} {kind(c)}" for c in BALL_BY_BALL.columns)
+
+
+# Spark types of the other raw extracts, in column order.
+_RAW_LONG = {
+    "teams": {"Team_SK", "Team_Id"},
+    "players": {"PLAYER_SK", "Player_Id"},
+    "match_info": {"Match_SK", "match_id", "Country_id"},
+    "player_match": {"Player_match_SK", "Match_Id", "Player_Id"},
+}
+
+
+def raw_ddl(table: str) -> str:
+    """DDL schema of a raw extract: ids as bigint, other whole numbers as int, floats as
+    double, and text, date text and the id-or-name team columns as string."""
+    if table == "ball_by_ball":
+        return raw_delivery_ddl()
+
+    def kind(f: Field) -> str:
+        if f.kind == "int" and f.name != "Win_Margin":
+            return "bigint" if f.name in _RAW_LONG[table] else "int"
+        return "double" if f.kind == "float" else "string"
+
+    return ", ".join(f"{f.name} {kind(f)}" for f in CONTRACTS[table].fields)

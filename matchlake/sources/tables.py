@@ -68,10 +68,14 @@ def read_csv(spark: SparkSession, path: str, columns: Iterable[str] | None = Non
     the header names are read from the file and every column is still read as text.
     A missing path raises ``FileNotFoundError``.
     """
+    # An unquoted empty field is NULL and a quoted empty field ("") is an empty string:
+    # with no text standing for NULL (a NUL character never forms a whole field), Spark
+    # keeps the two apart instead of reading both as NULL. White space around values stays.
     reader = (
         spark.read.option("header", True)
         .option("mode", "PERMISSIVE")
         .option("escape", '"')
+        .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
