@@ -64,3 +64,26 @@ def runs_per_innings_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
 def approx_heavy_hitter_strikers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Strikers on at least one percent of all deliveries."""
     return heavy_hitter_strikers(from_raw.fact_deliveries(spark, raw_dir))
+
+
+def par_scores(fact: DataFrame, dim_match: DataFrame) -> DataFrame:
+    """Per venue and season: first innings played and the estimated median and 90th
+    percentile first-innings total (runs plus extras).
+
+    Deliveries are reduced to one total per first innings before the venue join, and the
+    quantiles come from a mergeable sketch, so no venue's totals are gathered in one place.
+    """
+    runs = F.coalesce(F.col("Runs_Scored"), F.lit(0)) + F.coalesce(F.col("Extra_runs"), F.lit(0))
+    firsts = fact.where(F.col("Innings_No") == 1).groupBy("match_id").agg(total(runs).alias("total_runs"))
+    venues = dim_match.where(F.col("Venue_Name").isNotNull()).select(
+        "match_id", F.col("Venue_Name").alias("venue"), F.col("Season_Year").alias("season")
+    )
+    q = approx_quantiles(
+        firsts.join(venues, "match_id"), ["venue", "season"], "total_runs", [0.5, 0.9], ["median_total", "p90_total"]
+    )
+    return q.select("venue", "season", F.col("n").alias("innings"), "median_total", "p90_total")
+
+
+def venue_par_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Median and 90th percentile first-innings totals per venue and season."""
+    return par_scores(from_raw.fact_deliveries(spark, raw_dir), from_raw.dim_match(spark, raw_dir))

@@ -69,3 +69,26 @@ def test_heavy_hitters_report_exactly_the_frequent_strikers(spark, sf001):
     for p, r in got.items():
         assert abs(r["deliveries"] - counts[p]) <= 0.001 * n
         assert abs(r["share_pct"] - 100.0 * r["deliveries"] / n) < 1e-9
+
+
+def test_par_scores_rank_error_within_one_percent(spark, sf001):
+    fact = from_raw.fact_deliveries(spark, sf001)
+    dim = from_raw.dim_match(spark, sf001)
+    est = {(r["venue"], r["season"]): r for r in estimates.par_scores(fact, dim).collect()}
+    runs = F.coalesce(F.col("Runs_Scored"), F.lit(0)) + F.coalesce(F.col("Extra_runs"), F.lit(0))
+    firsts = fact.where(F.col("Innings_No") == 1).groupBy("match_id").agg(F.sum(runs).alias("t"))
+    rows = (
+        firsts.join(dim.where(F.col("Venue_Name").isNotNull()), "match_id")
+        .select("Venue_Name", "Season_Year", "t")
+        .collect()
+    )
+    groups: dict[tuple, list[int]] = {}
+    for r in rows:
+        groups.setdefault((r["Venue_Name"], r["Season_Year"]), []).append(r["t"])
+    assert set(est) == set(groups)
+    for key, values in groups.items():
+        assert est[key]["innings"] == len(values)
+        for q, col in ((0.5, "median_total"), (0.9, "p90_total")):
+            rank, ordered = _exact_quantile(values, q)
+            ranks = [i for i, v in enumerate(ordered) if v == est[key][col]]
+            assert ranks and min(abs(i - rank) for i in ranks) <= max(1, 0.01 * len(values))
