@@ -265,3 +265,8 @@ def chase_success_by_venue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.chase_success_by_venue(
         fact_deliveries(spark, raw_dir), dim_match(spark, raw_dir), dim_team(spark, raw_dir)
     )
+
+
+def partnership_by_wicket(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Partnerships per innings, numbered by the wicket that ended them."""
+    return reports.partnership_by_wicket(fact_deliveries(spark, raw_dir))

@@ -656,3 +656,15 @@ SELECT venue, season, CAST(count(*) AS BIGINT) AS matches,
   CAST(count(CASE WHEN chaser = match_winner THEN 1 END) AS BIGINT) AS chases_won,
   100.0::DOUBLE * count(CASE WHEN chaser = match_winner THEN 1 END) / count(*) AS chase_win_pct
 FROM known GROUP BY venue, season"""
+
+PARTNERSHIP_BY_WICKET_SQL = f"""WITH {LIGHT_FACT_CTE},
+n AS (SELECT match_id, Innings_No AS innings,
+             CAST(coalesce(sum(CASE WHEN player_out_id IS NOT NULL AND player_out_id <> -1 THEN 1 ELSE 0 END) OVER (
+                 PARTITION BY match_id, Innings_No ORDER BY CAST(Over_id AS BIGINT) * 1000 + Ball_id
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1 AS INTEGER) AS wicket,
+             coalesce(Runs_Scored, 0) + coalesce(Extra_runs, 0) AS r,
+             CASE WHEN player_out_id IS NOT NULL AND player_out_id <> -1 THEN 1 ELSE 0 END AS o
+      FROM fact WHERE Over_id IS NOT NULL AND Ball_id IS NOT NULL)
+SELECT match_id, innings, wicket, CAST(coalesce(sum(r), 0) AS BIGINT) AS runs, CAST(count(*) AS BIGINT) AS deliveries,
+  max(o) = 1 AS ended_by_wicket
+FROM n GROUP BY match_id, innings, wicket"""

@@ -601,3 +601,29 @@ def chase_success_by_venue(fact: DataFrame, dim_match: DataFrame, dim_team: Data
         )
         .withColumn("chase_win_pct", rate(F.col("chases_won"), F.col("matches"), 100.0))
     )
+
+
+def partnership_by_wicket(fact: DataFrame) -> DataFrame:
+    """Per innings, each partnership numbered by the wicket that ended it (1 = until the
+    first wicket fell): runs with extras, deliveries, and whether a wicket ended it.
+
+    A delivery belongs to partnership 1 + (wickets that fell strictly before its over and
+    ball), so identical repeated deliveries land in the same partnership. The window is
+    per innings, which the laws of the game keep small.
+    """
+    pos = F.col("Over_id").cast("bigint") * 1000 + F.col("Ball_id")
+    wicket = F.when(F.col("player_out_id").isNotNull() & (F.col("player_out_id") != -1), F.lit(1)).otherwise(F.lit(0))
+    w = Window.partitionBy("match_id", "Innings_No").orderBy(pos).rangeBetween(Window.unboundedPreceding, -1)
+    runs = F.coalesce(F.col("Runs_Scored"), F.lit(0)) + F.coalesce(F.col("Extra_runs"), F.lit(0))
+    numbered = fact.where(F.col("Over_id").isNotNull() & F.col("Ball_id").isNotNull()).select(
+        "match_id",
+        F.col("Innings_No").alias("innings"),
+        (F.coalesce(F.sum(wicket).over(w), F.lit(0)) + 1).cast("int").alias("wicket"),
+        runs.alias("runs"),
+        wicket.alias("out"),
+    )
+    return numbered.groupBy("match_id", "innings", "wicket").agg(
+        total("runs").alias("runs"),
+        F.count(F.lit(1)).alias("deliveries"),
+        (F.max("out") == 1).alias("ended_by_wicket"),
+    )
