@@ -39,7 +39,7 @@ def decided_matches(dim_match: DataFrame) -> DataFrame:
     ).na.fill({"team1_won_toss": 0.0})
 
 
-def winner_pipeline() -> Pipeline:
+def winner_estimator() -> Pipeline:
     """Index and encode categories, assemble features, fit a logistic regression."""
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in _CATEGORIES]
     enc = OneHotEncoder(
@@ -57,7 +57,7 @@ def winner_model_report(dim_match: DataFrame, train_last_season: int = TRAIN_LAS
     data = decided_matches(dim_match)
     train = data.where(F.col("season") <= train_last_season)
     test = data.where(F.col("season") > train_last_season)
-    model = winner_pipeline().fit(train)
+    model = winner_estimator().fit(train)
     scored = model.transform(test)
     hit = (F.col("prediction") == F.col("label")).cast("int")
     toss_hit = (F.col("team1_won_toss") == F.col("label")).cast("int")
