@@ -64,3 +64,9 @@ def test_validation_has_no_python(spark, sf001):
 def test_per_season_top_k_limits_before_the_shuffle(spark, sf001):
     plan = _plan(from_raw.season_top_run_scorers(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_partnership_window_is_per_innings(spark, sf001):
+    plan = _plan(from_raw.partnership_by_wicket(spark, sf001))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("match_id" in line and "Innings_No" in line for line in windows)
