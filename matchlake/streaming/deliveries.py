@@ -14,7 +14,8 @@ where it stopped:
 The two aggregating jobs emit updated rows per micro-batch into a change table
 partitioned by batch id. Rewriting a batch id replaces its partition, so a replayed
 batch after a failure overwrites rather than duplicates; the current view is the row of
-the latest batch per key (``latest_rows``).
+the latest batch per key (``latest_rows``). ``compact_changes`` writes snapshots so that
+reads of a long-running stream start from the newest snapshot.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from matchlake.operators import quality
 from matchlake.plans import reports, silver
 from matchlake.plans.schema import CONTRACTS, raw_delivery_ddl
+from matchlake.sources.storage import path_exists
 
 MAX_FILES_PER_TRIGGER = 100  # landing files taken per micro-batch
 
@@ -84,14 +86,46 @@ def write_changes(batch: DataFrame, batch_id: int, change_table: str) -> None:
     )
 
 
-def latest_rows(spark: SparkSession, change_table: str, keys: Sequence[str]) -> DataFrame:
-    """Current value per key: the row written by the latest batch that updated it."""
+def latest_rows(
+    spark: SparkSession, change_table: str, keys: Sequence[str], snapshot_root: str | None = None
+) -> DataFrame:
+    """Current value per key: the row written by the latest batch that updated it.
+
+    With ``snapshot_root``, reading starts from the newest snapshot written by
+    ``compact_changes`` and reads only the change partitions of later batches (pruned by
+    batch id), so the cost of a read stops growing with the age of the stream.
+    """
     changes = spark.read.parquet(change_table)
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    rows = changes
+    if snapshot_root is not None and path_exists(spark, snapshot_root):
+        snaps = spark.read.parquet(snapshot_root)
+        upto = snaps.agg(F.max("upto")).first()[0]
+        base = snaps.where(F.col("upto") == upto).select(*keys, *values, F.col("upto").alias("batch_id"))
+        rows = base.unionByName(changes.where(F.col("batch_id") > upto).select(*keys, *values, "batch_id"))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact_changes(spark: SparkSession, change_table: str, keys: Sequence[str], snapshot_root: str) -> int:
+    """Write the current rows as a snapshot covering every batch so far; returns its batch id.
+
+    Snapshots are new partitions (``upto=<batch id>``) beside the change table; nothing is
+    deleted, and readers that pass ``snapshot_root`` to ``latest_rows`` start from the
+    newest one.
+    """
+    upto = spark.read.parquet(change_table).agg(F.max("batch_id")).first()[0]
+    current = latest_rows(spark, change_table, keys, snapshot_root)
+    (
+        current.withColumn("upto", F.lit(upto).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("upto")
+        .parquet(snapshot_root)
+    )
+    return upto
+
+
 def _run_updates(totals: DataFrame, change_table: str, checkpoint: str) -> None:
     query = (
         totals.writeStream.outputMode("update")
@@ -122,9 +156,9 @@ def innings_scoreboard(
     _run_updates(reports.innings_totals(delivery_measures(stream)), change_table, checkpoint)
 
 
-def scoreboard(spark: SparkSession, change_table: str) -> DataFrame:
+def scoreboard(spark: SparkSession, change_table: str, snapshot_root: str | None = None) -> DataFrame:
     """The current innings totals kept by ``innings_scoreboard``."""
-    return latest_rows(spark, change_table, ["match_id", "innings"]).select(
+    return latest_rows(spark, change_table, ["match_id", "innings"], snapshot_root).select(
         "match_id", "innings", "deliveries", "total_runs", "extras", "wickets"
     )
 
@@ -140,6 +174,8 @@ def validation_monitor(
     _run_updates(counts, change_table, checkpoint)
 
 
-def violation_counts(spark: SparkSession, change_table: str) -> DataFrame:
+def violation_counts(spark: SparkSession, change_table: str, snapshot_root: str | None = None) -> DataFrame:
     """The current violation counts kept by ``validation_monitor``."""
-    return latest_rows(spark, change_table, ["column_name", "rule"]).select("column_name", "rule", "violations")
+    return latest_rows(spark, change_table, ["column_name", "rule"], snapshot_root).select(
+        "column_name", "rule", "violations"
+    )

@@ -116,3 +116,19 @@ def test_stop_mid_stream_then_restart_is_exactly_once(spark, data_dir, tmp_path)
     out = spark.read.parquet(f"{base}/silver")
     assert out.count() == raw.count()
     assert _same(out, silver.clean_deliveries(raw, silver.clean_teams(teams)))
+
+
+def test_compacted_changes_read_the_same(spark, tmp_path):
+    table, snaps = f"{tmp_path}/changes", f"{tmp_path}/snapshots"
+    keys = ["match_id", "innings"]
+    schema = "match_id bigint, innings int, total_runs bigint"
+    deliveries.write_changes(spark.createDataFrame([(1, 1, 5), (2, 1, 3)], schema), 0, table)
+    deliveries.write_changes(spark.createDataFrame([(1, 1, 9)], schema), 1, table)
+    assert deliveries.compact_changes(spark, table, keys, snaps) == 1
+    deliveries.write_changes(spark.createDataFrame([(2, 1, 4), (3, 2, 1)], schema), 2, table)
+    full = sorted(tuple(r) for r in deliveries.latest_rows(spark, table, keys).collect())
+    fast = sorted(tuple(r) for r in deliveries.latest_rows(spark, table, keys, snaps).collect())
+    assert full == fast == [(1, 1, 9), (2, 1, 4), (3, 2, 1)]
+    assert deliveries.compact_changes(spark, table, keys, snaps) == 2
+    again = sorted(tuple(r) for r in deliveries.latest_rows(spark, table, keys, snaps).collect())
+    assert again == full
