@@ -668,3 +668,18 @@ n AS (SELECT match_id, Innings_No AS innings,
 SELECT match_id, innings, wicket, CAST(coalesce(sum(r), 0) AS BIGINT) AS runs, CAST(count(*) AS BIGINT) AS deliveries,
   max(o) = 1 AS ended_by_wicket
 FROM n GROUP BY match_id, innings, wicket"""
+
+PLAYER_FORM_TREND_SQL = f"""WITH {CLEAN_DELIVERIES_CTE},
+f AS (SELECT Striker AS player_id, MatcH_id AS match_id, Innings_No AS innings,
+             CAST(year(Match_Date) * 10000 + month(Match_Date) * 100 + day(Match_Date) AS INTEGER) AS date_key,
+             Runs_Scored, Ball_id
+      FROM clean_deliveries WHERE Striker IS NOT NULL AND Striker <> -1 AND Match_Date IS NOT NULL),
+i AS (SELECT player_id, match_id, innings, date_key, CAST(coalesce(sum(Runs_Scored), 0) AS BIGINT) AS runs,
+             CAST(count(Ball_id) AS BIGINT) AS balls
+      FROM f GROUP BY player_id, match_id, innings, date_key),
+w AS (SELECT *, CAST(sum(runs) OVER win AS BIGINT) AS form_runs, CAST(sum(balls) OVER win AS BIGINT) AS form_balls
+      FROM i WINDOW win AS (PARTITION BY player_id ORDER BY date_key, match_id, innings
+                            ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))
+SELECT player_id, match_id, innings, date_key, runs, balls, form_runs, form_balls,
+  CASE WHEN form_balls <> 0 THEN 100.0::DOUBLE * form_runs / form_balls END AS form_strike_rate
+FROM w"""

@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from matchlake.plans import from_raw, jobs, reference_sql, validation
+from matchlake.plans import form, from_raw, jobs, reference_sql, validation
 from matchlake.plans.schema import RAW_TABLES
 
 RUNNERS = {
@@ -43,6 +43,7 @@ RUNNERS.update(
         "quarantine_split": jobs.quarantine_split_job,
         "season_reload": jobs.season_reload_job,
         "match_upsert": jobs.match_upsert_job,
+        "player_form_trend": form.player_form_trend,
     }
 )
 ORDERED = {
