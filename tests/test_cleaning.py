@@ -85,3 +85,20 @@ def test_star_builder_names_missing_table(spark):
 
     with pytest.raises(KeyError, match="players"):
         gold.build_star({"teams": None, "match_info": None, "ball_by_ball": None})
+
+
+def test_team_name_resolution_methods(spark):
+    teams = spark.createDataFrame([(0, 2, "Reds"), (1, 5, " Blues ")], "Team_SK bigint, Team_Id bigint, Team_Name string")
+    # Made-up team texts: a signed id, padded names, an unknown side, an id beyond int range.
+    deliveries = spark.createDataFrame(
+        [("+7", " Reds"), ("Blues", "Unknown XI"), ("99999999999", None), (" Reds", "+7")],
+        "Team_Batting string, Team_Bowling string",
+    )
+    got = {r["raw_value"]: (r["team_id"], r["method"], r["rows"]) for r in silver.team_name_resolution(deliveries, silver.clean_teams(teams)).collect()}
+    assert got == {
+        "+7": (7, "id", 2),
+        " Reds": (2, "name", 2),
+        "Blues": (5, "name", 1),
+        "Unknown XI": (None, "unresolved", 1),
+        "99999999999": (None, "id", 1),
+    }
