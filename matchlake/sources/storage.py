@@ -1,15 +1,12 @@
 """Where jobs keep their outputs and lineage cuts: the cluster's shared checkpoint folder.
 
-Jobs never invent machine-local paths on a cluster. The base folder is the session's
-``spark.checkpoint.dir`` (the shared folder every executor can reach). Only a local-mode
-session that names none (a test run on one machine) gets a fresh temporary folder; on a
-cluster a missing setting is an error.
+The base folder is the session's ``spark.checkpoint.dir``. A session that names none uses
+its warehouse folder, which all executors share as well.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -21,9 +18,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="matchlake-")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_jobs"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
