@@ -1,8 +1,10 @@
 """Benchmark decontamination: find benchmark passages in training documents.
 
-The benchmark's windows of consecutive words become a hash set that is sent to every task.
-Documents are scanned once: each of their windows is looked up in the set, and the words of
-those found are marked. Everything runs as native expressions.
+The benchmark's windows of consecutive words become a hash set that is sent to every task,
+and so do the blocks of half a window inside them. Documents are scanned once. Whatever window
+occurs in a document spans one of its every-seventh-word blocks whole, so only these are
+looked up; around the few that are found, all windows are looked up, and the words of those
+in the set are marked. Everything runs as native expressions.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 WINDOW_WORDS = 13
 MIN_HIT_SHARE = 20  # contaminated: at least one word in this many is hit
-BROADCAST_WINDOWS = 2_000_000  # largest hash set that is sent to every task
+BROADCAST_WORDS = 2_000_000  # largest benchmark, in words, whose hash sets are sent to every task
 _NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -37,14 +39,33 @@ def _windows(hashes: Column, length: int) -> Column:
     )
 
 
-def benchmark_windows(benchmark: DataFrame) -> DataFrame:
+def _item_windows(items: DataFrame) -> DataFrame:
     """Each distinct window of the benchmark with the items that hold it."""
-    items = benchmark.where("item_id IS NOT NULL").select("item_id", word_hashes("text").alias("words")).where("size(words) > 0")
-    full = items.where(F.size("words") >= WINDOW_WORDS).select("item_id", F.explode(_windows(F.col("words"), WINDOW_WORDS)).alias("w"))
-    short = items.where(F.size("words") < WINDOW_WORDS).select(
-        "item_id", F.struct(F.lit(1).alias("at"), F.size("words").alias("length"), F.xxhash64("words").alias("window")).alias("w")
-    )
-    return full.union(short).groupBy("w.window", "w.length").agg(F.collect_set("item_id").alias("items"))
+    size = F.size("words")
+    full = items.where(size >= WINDOW_WORDS).select("item_id", F.inline(_windows(F.col("words"), WINDOW_WORDS)))
+    short = items.where(size < WINDOW_WORDS).select("item_id", F.lit(1), size, F.xxhash64("words"))
+    return full.union(short).groupBy("window", "length").agg(F.collect_set("item_id").alias("items"))
+
+
+def _blocks(hashes: Column, length: int) -> Column:
+    """``(size, block, start, near)`` of every ``length``-th run of ``length`` words.
+
+    ``near`` holds the words of all windows around the block, the first of them at ``start``.
+    """
+    reach = WINDOW_WORDS - length
+
+    def block(i: Column) -> Column:
+        start = F.greatest(i - reach, F.lit(1))
+        near = F.slice(hashes, start, i - start + WINDOW_WORDS)
+        return F.struct(
+            F.lit(None).cast("int").alias("size"),
+            F.xxhash64(F.slice(hashes, i, length)).alias("block"),
+            start.alias("start"),
+            near.alias("near"),
+        )
+
+    last = F.size(hashes) - (length - 1)
+    return F.transform(F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(length))).otherwise(F.array().cast("array<int>")), block)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -57,22 +78,39 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words or without an id is never found. NULL texts have no words. Documents whose id is
     NULL are left out.
     """
-    windows = benchmark_windows(benchmark).cache()
-    lengths = sorted(r[0] for r in windows.select("length").distinct().collect())
-    if windows.count() <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
-    scanned = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce(word_hashes("text"), F.array().cast("array<bigint>")).alias("words"))
-    # One more row, at place 0, carries the word count.
-    size = F.struct(F.lit(0).alias("at"), F.size("words").alias("length"), F.lit(None).cast("bigint").alias("window"))
-    probes = scanned.select(
-        "doc_id", F.inline(F.concat(F.array(size), *[_windows(F.col("words"), n) for n in lengths]))
+    items = benchmark.where("item_id IS NOT NULL").select("item_id", word_hashes("text").alias("words")).where("size(words) > 0")
+    shapes = items.groupBy(F.least(F.size("words"), F.lit(WINDOW_WORDS)).alias("length")).agg(F.sum(F.size("words")).alias("words")).collect()
+    lengths = sorted(r["length"] for r in shapes) or [WINDOW_WORDS]
+    block = (lengths[0] + 1) // 2
+    windows = _item_windows(items)
+    blocks = items.select(F.inline(_windows(F.col("words"), block))).select(F.col("window").alias("block"), F.lit(True).alias("known")).distinct()
+    if sum(r["words"] for r in shapes) <= BROADCAST_WORDS:
+        windows, blocks = F.broadcast(windows), F.broadcast(blocks)
+
+    words = F.coalesce(word_hashes("text"), F.array().cast("array<bigint>")).alias("words")
+    scanned = docs.where("doc_id IS NOT NULL").select("doc_id", words)
+    # One more row for each document carries its word count.
+    nothing = F.lit(None)
+    total = F.struct(
+        F.size("words").alias("size"),
+        nothing.cast("bigint").alias("block"),
+        nothing.cast("int").alias("start"),
+        nothing.cast("array<bigint>").alias("near"),
+    )
+    near = (
+        scanned.select("doc_id", F.inline(F.concat(F.array(total), _blocks(F.col("words"), block))))
+        .join(blocks, "block", "left")
+        .where("known OR size IS NOT NULL")
     )
-    hits = probes.join(windows, ["window", "length"], "left").where("items IS NOT NULL OR at = 0")
+    hits = near.select(
+        "doc_id", "size", "start", F.inline_outer(F.concat(*[_windows(F.col("near"), n) for n in lengths]))
+    ).join(windows, ["window", "length"], "left")
+    at = F.when(F.col("items").isNotNull(), F.col("start") + F.col("at") - 1)
     covered = F.array_distinct(
-        F.flatten(F.collect_list(F.when(F.col("at") > 0, F.sequence("at", F.col("at") + F.col("length") - 1))))
+        F.flatten(F.collect_set(F.sequence(at, at + F.col("length") - 1)))
     )
     found = hits.groupBy("doc_id").agg(
-        F.max(F.when(F.col("at") == 0, F.col("length"))).cast("bigint").alias("n_words"),
+        F.max("size").cast("bigint").alias("n_words"),
         covered.alias("hit_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items"))).cast("array<string>")).alias("items"),
     )
