@@ -21,7 +21,7 @@ _LOWER = _SAME.copy()
 _LOWER[ord("A") : ord("Z") + 1] += np.uint64(32)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-SLICE_BYTES = 2 << 20  # bytes of text hashed at once, so that the work arrays stay small
+SLICE_BYTES = 1 << 19  # bytes of text hashed at once, so that the work arrays stay small
 
 
 def mix(x: np.ndarray) -> np.ndarray:
