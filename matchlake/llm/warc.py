@@ -184,11 +184,12 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def http_payload(segments: list[tuple[int, bytes]], total_length: int | None) -> bytes | None:
-    """The payload of an HTTP response kept in ordered segments; None if any part is missing."""
+    """The payload of an HTTP response kept in ordered segments; None if any part is missing.
+
+    ``total_length`` is None for a record that was not segmented.
+    """
     content = b"".join(part for _, part in segments)
-    if [n for n, _ in segments] != list(range(1, len(segments) + 1)):
-        return None
-    if len(content) != (len(content) if total_length is None and len(segments) == 1 else total_length):
+    if [n for n, _ in segments] != list(range(1, len(segments) + 1)) or total_length not in (None, len(content)):
         return None
     head, _, body = content.partition(b"\r\n\r\n")
     fields = [line.lower().replace(b" ", b"") for line in head.split(b"\r\n")]
@@ -213,7 +214,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(F.coalesce("origin_id", "record_id").alias("record_id"))
         .agg(
             *[F.max(F.when(first, F.col(c))).alias(c) for c in described],
-            F.max("total_length").alias("total_length"),
+            # Only the last segment names the length; without it the record is incomplete.
+            F.coalesce(F.max("total_length"), F.lit(-1)).alias("total_length"),
             F.sort_array(F.collect_list(part)).alias("segments"),
         )
     )
