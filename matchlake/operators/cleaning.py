@@ -14,9 +14,6 @@ from pyspark.sql.types import StringType
 
 from matchlake.functions import int_text, parse_mdy_date, trim_spaces
 
-# Largest lookup, in rows, that may be shipped to every executor as a broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def trim_strings(df: DataFrame) -> DataFrame:
     """Trim leading and trailing spaces (not tabs) of every string column in one projection."""
@@ -60,25 +57,6 @@ def drop_dead_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.drop(*names)
 
 
-_SIZE_CHECKS: dict[tuple[int, int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the DataFrame is
-    returned unhinted and Spark picks a shuffle join (or AQE converts it at run time).
-    The outcome is remembered per session for semantically equal plans, so building many
-    plans over the same lookup runs the check once.
-    """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
-
 def name_lookup(lookup: DataFrame, name_col: str, id_col: str) -> DataFrame:
     """One row per name with its lowest id: the lookup that ``resolve_id_or_name`` joins."""
     return (
@@ -96,9 +74,9 @@ def resolve_id_or_name(
     Numeric text (after trimming spaces) is taken as the id without a lookup check;
     otherwise the trimmed text is matched exactly against ``lookup.name_col`` and takes the
     lowest ``id_col`` of that name; otherwise NULL. The row count never changes because
-    the lookup is unique by name. The lookup is broadcast when its size is bounded.
+    the lookup is unique by name. Spark broadcasts it if it is small enough.
     """
-    names = bounded_broadcast(name_lookup(lookup, name_col, id_col))
+    names = name_lookup(lookup, name_col, id_col)
     out = df
     for i, c in enumerate(columns):
         # The same lookup plan is joined once per column under a different alias, so

@@ -43,6 +43,10 @@ def normalize_missing(c: Column, dtype: DataType) -> Column:
     return F.when(~is_missing(c, dtype), c)
 
 
+# Decimal text with an optional exponent; suffixes such as 1d, which a cast accepts, are none.
+FLOAT_SHAPE = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$"
+
+
 def check_required(c: Column, dtype: DataType) -> Column:
     """Failing condition of a required column: the value is missing after normalizing."""
     return is_missing(c, dtype)
@@ -59,7 +63,7 @@ def check_type(c: Column, kind: str, dtype: DataType) -> Column | None:
             return c != F.floor(c)
         return None
     if kind == "float" and isinstance(dtype, StringType):
-        return c.try_cast("double").isNull()
+        return ~F.trim(c).rlike(FLOAT_SHAPE)
     return None
 
 

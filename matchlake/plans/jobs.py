@@ -12,7 +12,7 @@ tables, writing under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,6 @@ from matchlake.sources.tables import (
     read_tables_present,
     require_written,
     row_counts,
-    table_path,
     write_table,
     write_tables,
 )
@@ -69,10 +68,12 @@ REPORT_INPUTS = {
 def write_validation(raw: Mapping[str, DataFrame], quality_dir: str) -> None:
     """Validate every row of every raw table and store the report and the violations.
 
-    Bad data never stops a job: the report is written and logged, not enforced.
+    So are the first failing rows of each table. Bad data never stops a job: the report is
+    written and logged, not enforced.
     """
     report = validation.validation_report(raw)
     write_table(report, quality_dir, "raw_validation_report")
+    write_table(validation.validation_examples(raw), quality_dir, "validation_examples")
     for name, df in raw.items():
         if name in CONTRACTS:
             write_table(validation.table_violations(df, name), quality_dir, f"{name}_violations")
@@ -96,16 +97,14 @@ def raw_to_silver(raw: Mapping[str, DataFrame], silver_dir: str, quality_dir: st
     return row_counts(spark, silver_dir, [r.table for r in results])
 
 
-def read_silver(spark: SparkSession, silver_dir: str, names, require_all: bool = True) -> dict[str, DataFrame]:
-    """Read stored silver tables; with ``require_all`` a missing one fails naming it."""
-    if not require_all:
-        return read_tables_present(spark, silver_dir, names)
+def read_layer(spark: SparkSession, layer: str, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Read stored tables of one layer; a missing one fails naming it."""
     out = {}
     for n in names:
         try:
-            out[n] = read_table(spark, silver_dir, n)
+            out[n] = read_table(spark, folder, n)
         except AnalysisException as err:
-            raise FileNotFoundError(f"silver table {n!r} is missing under {silver_dir}") from err
+            raise FileNotFoundError(f"{layer} table {n!r} is missing under {folder}") from err
     return out
 
 
@@ -125,9 +124,14 @@ def buildable_gold(silver_tables: Mapping[str, DataFrame]) -> dict[str, DataFram
     }
 
 
-def silver_to_gold(spark: SparkSession, silver_dir: str, gold_dir: str, require_all: bool = True) -> DataFrame:
-    """Build the star schema from the stored silver tables and write it as gold tables."""
-    silver_tables = read_silver(spark, silver_dir, ("teams", "players", "match_info", "ball_by_ball"), require_all)
+def silver_to_gold(spark: SparkSession, silver_dir: str, gold_dir: str, only: Iterable[str] | None = None) -> DataFrame:
+    """Build the star schema from the stored silver tables and write it as gold tables.
+
+    ``only`` names the silver tables to use; gold tables that need others are left out.
+    Without it a missing silver table is an error.
+    """
+    names = [n for n in ("teams", "players", "match_info", "ball_by_ball") if only is None or n in only]
+    silver_tables = read_layer(spark, "silver", silver_dir, names)
     star = buildable_gold(silver_tables)
     if not star:
         raise FileNotFoundError(f"no silver input for any gold table under {silver_dir}")
@@ -157,23 +161,24 @@ def report_frames(gold_tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {n: make() for n, make in makers.items() if all(i in g for i in REPORT_INPUTS[n])}
 
 
-def gold_report_tables(spark: SparkSession, gold_dir: str, report_dir: str, require_all: bool = True) -> DataFrame:
-    """Compute the report tables from the stored gold tables and write each one."""
-    if require_all:
-        gold_tables = {}
-        for n in GOLD_TABLES:
-            try:
-                gold_tables[n] = read_table(spark, gold_dir, n)
-            except AnalysisException as err:
-                raise FileNotFoundError(f"gold table {n!r} is missing under {gold_dir}") from err
-    else:
-        gold_tables = read_tables_present(spark, gold_dir, GOLD_TABLES)
+def gold_report_tables(spark: SparkSession, gold_dir: str, report_dir: str, only: Iterable[str] | None = None) -> DataFrame:
+    """Compute the report tables from the stored gold tables and write each one.
+
+    ``only`` names the gold tables to use; reports that need others are left out. Without it
+    a missing gold table is an error.
+    """
+    names = [n for n in GOLD_TABLES if only is None or n in only]
+    gold_tables = read_layer(spark, "gold", gold_dir, names)
     frames = report_frames(gold_tables)
     results = write_tables(frames, report_dir)
     require_written(results)
     return row_counts(spark, report_dir, [r.table for r in results])
 
 
+def _tables(written: DataFrame) -> set[str]:
+    return {row["table"] for row in written.select("table").collect()}
+
+
 def full_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Raw to silver, silver to gold, gold to reports, in that order, on one input.
 
@@ -187,8 +192,9 @@ def full_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str
         if name not in raw:
             log.warning("raw table %s is absent; outputs that need it are skipped", name)
     s = raw_to_silver(raw, f"{out_dir}/silver", f"{out_dir}/quality")
-    g = silver_to_gold(spark, f"{out_dir}/silver", f"{out_dir}/gold", require_all=False)
-    r = gold_report_tables(spark, f"{out_dir}/gold", f"{out_dir}/report", require_all=False)
+    # Tables that an earlier run left in the folder are not read.
+    g = silver_to_gold(spark, f"{out_dir}/silver", f"{out_dir}/gold", only=_tables(s))
+    r = gold_report_tables(spark, f"{out_dir}/gold", f"{out_dir}/report", only=_tables(g))
     return union_all(
         [
             s.select(F.lit("silver").alias("layer"), "table", "rows"),
@@ -244,11 +250,11 @@ def write_fact_store(fact: DataFrame, store: str) -> None:
 def season_reload(fact: DataFrame, store: str, season: int) -> DataFrame:
     """Recompute one season of the fact and replace only that partition of the store.
 
-    Dynamic partition overwrite replaces exactly the partitions present in the written
-    rows; every other season's files are left untouched. Returns the stored partition.
+    The season's own folder is overwritten, so a season without rows becomes empty; every
+    other season's files are left untouched. Returns the stored partition.
     """
     rows = fact.where(F.col("season") == F.lit(season))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(store)
+    rows.drop("season").write.mode("overwrite").parquet(f"{store}/season={season}")
     spark = fact.sparkSession
     stored = spark.read.parquet(store).where(F.col("season") == F.lit(season))
     return stored.select(*[F.col(c).cast(fact.schema[c].dataType) if c == "season" else F.col(c) for c in fact.columns])
@@ -267,7 +273,9 @@ def _bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def match_upsert(spark: SparkSession, incoming: DataFrame, table: str, buckets: int = MATCH_BUCKETS) -> DataFrame:
+def match_upsert(
+    spark: SparkSession, incoming: DataFrame, table: str, buckets: int = MATCH_BUCKETS, new_table: bool = False
+) -> DataFrame:
     """Merge cleaned match rows into the silver match table at ``table`` by match_id.
 
     A new match_id is inserted; an existing one is replaced by a row with a higher
@@ -278,26 +286,27 @@ def match_upsert(spark: SparkSession, incoming: DataFrame, table: str, buckets:
     rewrites only the buckets that incoming rows touch (dynamic partition overwrite), so
     its cost follows the size of the batch, not of the table. The merged buckets are
     checkpointed to the shared folder first, because Spark cannot overwrite partitions
-    that the same plan still reads.
+    that the same plan still reads. ``new_table`` replaces whatever is stored.
     """
     shared_dir(spark)
     cleaned = silver.clean_matches(incoming).withColumn("bucket", _bucket("match_id", buckets))
     mode = "dynamic"
-    if path_exists(spark, table):
+    if new_table or not path_exists(spark, table):
+        merged, mode = latest_versions(cleaned), "static"
+    else:
         stored = spark.read.parquet(table)
         if "bucket" in stored.columns:
-            touched = cleaned.select("bucket").distinct()
-            current = stored.join(touched, "bucket", "left_semi").select(*cleaned.columns)
+            touched = [r["bucket"] for r in cleaned.select("bucket").distinct().collect()]
+            current = stored.where(F.col("bucket").isin(touched)).select(*cleaned.columns)
         else:
             # A table in the unbucketed layout is merged whole and rewritten bucketed once.
             current = stored.withColumn("bucket", _bucket("match_id", buckets)).select(*cleaned.columns)
             mode = "static"
         merged = latest_versions(current.unionByName(cleaned))
-    else:
-        merged = latest_versions(cleaned)
     merged = merged.checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.repartition("bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy("bucket")
         .parquet(table)
@@ -319,19 +328,17 @@ def raw_to_silver_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def silver_to_gold_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Build gold from the stored silver tables (writing silver first when absent)."""
+    """Store the raw tables as silver, then build gold from them."""
     out = job_dir(spark, "layers", raw_dir)
-    if not path_exists(spark, table_path(f"{out}/silver", "ball_by_ball")):
-        raw_to_silver(_raw(spark, raw_dir), f"{out}/silver", f"{out}/quality").collect()
-    return silver_to_gold(spark, f"{out}/silver", f"{out}/gold")
+    written = raw_to_silver(_raw(spark, raw_dir), f"{out}/silver", f"{out}/quality")
+    return silver_to_gold(spark, f"{out}/silver", f"{out}/gold", only=_tables(written))
 
 
 def gold_report_tables_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Write the thirteen report tables from stored gold (building earlier layers when absent)."""
+    """Build silver and gold, then write the thirteen report tables from gold."""
     out = job_dir(spark, "layers", raw_dir)
-    if not path_exists(spark, table_path(f"{out}/gold", "fact_deliveries")):
-        silver_to_gold_job(spark, raw_dir).collect()
-    return gold_report_tables(spark, f"{out}/gold", f"{out}/report")
+    written = silver_to_gold_job(spark, raw_dir)
+    return gold_report_tables(spark, f"{out}/gold", f"{out}/report", only=_tables(written))
 
 
 def full_refresh_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -355,6 +362,16 @@ def season_reload_job(spark: SparkSession, raw_dir: str, season: int = 2017) ->
 
 
 def match_upsert_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Merge every match_info row into the silver match table kept by match_id."""
+    """Merge every match_info row into a new match table kept by match_id, in two batches."""
     table = f"{job_dir(spark, 'match_upsert', raw_dir)}/match_info"
-    return match_upsert(spark, read_table(spark, raw_dir, "match_info"), table)
+    matches = read_table(spark, raw_dir, "match_info")
+    late = F.pmod(F.xxhash64("Match_SK"), F.lit(2)) == 1
+    match_upsert(spark, matches.where(~late), table, new_table=True)
+    return match_upsert(spark, matches.where(late), table)
+
+
+def raw_validation_report_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Validation totals per raw table; violations and first failing rows are stored beside."""
+    folder = f"{job_dir(spark, 'validation', raw_dir)}/quality"
+    write_validation(_raw(spark, raw_dir), folder)
+    return read_table(spark, folder, "raw_validation_report")

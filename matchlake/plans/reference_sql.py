@@ -636,15 +636,15 @@ FROM p WHERE phase IS NOT NULL GROUP BY bowler_id, phase"""
 
 FIELDING_DISMISSALS_SQL = """WITH f AS (
   SELECT nullif(Fielders, -1) AS player_id, lower(trim(Out_type, ' ')) AS k FROM ball_by_ball)
-SELECT player_id, CAST(count(CASE WHEN k = 'caught' THEN 1 END) AS BIGINT) AS catches,
+SELECT player_id, CAST(count(CASE WHEN k IN ('caught', 'caught and bowled') THEN 1 END) AS BIGINT) AS catches,
   CAST(count(CASE WHEN k = 'run out' THEN 1 END) AS BIGINT) AS run_outs,
   CAST(count(CASE WHEN k = 'stumped' THEN 1 END) AS BIGINT) AS stumpings,
-  CAST(count(CASE WHEN k IN ('caught', 'run out', 'stumped') THEN 1 END) AS BIGINT) AS dismissals
+  CAST(count(CASE WHEN k IN ('caught', 'caught and bowled', 'run out', 'stumped') THEN 1 END) AS BIGINT) AS dismissals
 FROM f WHERE player_id IS NOT NULL GROUP BY player_id
-HAVING count(CASE WHEN k IN ('caught', 'run out', 'stumped') THEN 1 END) > 0"""
+HAVING count(CASE WHEN k IN ('caught', 'caught and bowled', 'run out', 'stumped') THEN 1 END) > 0"""
 
 CHASE_SUCCESS_BY_VENUE_SQL = f"""WITH {FACT_CTE}, {DIM_MATCH_CTE},
-chasers AS (SELECT f.match_id, t.Team_Name AS chaser
+chasers AS (SELECT f.match_id, regexp_replace(t.Team_Name, '^\\s+|\\s+$', '', 'g') AS chaser
             FROM (SELECT match_id, min(batting_team_id) AS team_id FROM fact
                   WHERE Innings_No = 2 AND batting_team_id IS NOT NULL GROUP BY match_id) f
             JOIN clean_teams t ON t.Team_Id = f.team_id),
@@ -658,14 +658,16 @@ SELECT venue, season, CAST(count(*) AS BIGINT) AS matches,
 FROM known GROUP BY venue, season"""
 
 PARTNERSHIP_BY_WICKET_SQL = f"""WITH {LIGHT_FACT_CTE},
+balls AS (SELECT match_id, Innings_No, Over_id, Ball_id, sum(coalesce(Runs_Scored, 0) + coalesce(Extra_runs, 0)) AS r,
+                 count(*) AS d, max(CASE WHEN player_out_id IS NOT NULL AND player_out_id <> -1 THEN 1 ELSE 0 END) AS o
+          FROM fact WHERE Over_id IS NOT NULL AND Ball_id IS NOT NULL GROUP BY ALL),
 n AS (SELECT match_id, Innings_No AS innings,
-             CAST(coalesce(sum(CASE WHEN player_out_id IS NOT NULL AND player_out_id <> -1 THEN 1 ELSE 0 END) OVER (
+             CAST(coalesce(sum(o) OVER (
                  PARTITION BY match_id, Innings_No ORDER BY CAST(Over_id AS BIGINT) * 1000 + Ball_id
                  RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1 AS INTEGER) AS wicket,
-             coalesce(Runs_Scored, 0) + coalesce(Extra_runs, 0) AS r,
-             CASE WHEN player_out_id IS NOT NULL AND player_out_id <> -1 THEN 1 ELSE 0 END AS o
-      FROM fact WHERE Over_id IS NOT NULL AND Ball_id IS NOT NULL)
-SELECT match_id, innings, wicket, CAST(coalesce(sum(r), 0) AS BIGINT) AS runs, CAST(count(*) AS BIGINT) AS deliveries,
+             r, d, o
+      FROM balls)
+SELECT match_id, innings, wicket, CAST(coalesce(sum(r), 0) AS BIGINT) AS runs, CAST(sum(d) AS BIGINT) AS deliveries,
   max(o) = 1 AS ended_by_wicket
 FROM n GROUP BY match_id, innings, wicket"""
 
@@ -683,3 +685,10 @@ w AS (SELECT *, CAST(sum(runs) OVER win AS BIGINT) AS form_runs, CAST(sum(balls)
 SELECT player_id, match_id, innings, date_key, runs, balls, form_runs, form_balls,
   CASE WHEN form_balls <> 0 THEN 100.0::DOUBLE * form_runs / form_balls END AS form_strike_rate
 FROM w"""
+
+TEAM_FORM_SQL = f"""WITH {DIM_MATCH_CTE},
+e AS (SELECT unnest([Team1, Team2]) AS team, * FROM dim_match WHERE match_date IS NOT NULL AND Team1 <> Team2)
+SELECT team, match_id, match_date, count(*) OVER w AS recent_matches,
+  CAST(coalesce(sum(CASE WHEN match_winner = team THEN 1 ELSE 0 END) OVER w, 0) AS BIGINT) AS recent_wins,
+  CAST(coalesce(sum(CASE WHEN match_winner <> team AND match_winner IN (Team1, Team2) THEN 1 ELSE 0 END) OVER w, 0) AS BIGINT) AS recent_losses
+FROM e WINDOW w AS (PARTITION BY team ORDER BY match_date, match_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""

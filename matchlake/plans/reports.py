@@ -520,7 +520,7 @@ def match_corrections_report(matches: DataFrame) -> DataFrame:
 
 SEASON_TOP_N = 5
 # Out_type values (lower-cased) credited to a fielder, by kind of dismissal.
-FIELDING_KINDS = (("catches", "caught"), ("run_outs", "run out"), ("stumpings", "stumped"))
+FIELDING_KINDS = (("catches", ("caught", "caught and bowled")), ("run_outs", ("run out",)), ("stumpings", ("stumped",)))
 
 
 def season_top_run_scorers(fact: DataFrame, dim_player: DataFrame, n: int = SEASON_TOP_N) -> DataFrame:
@@ -567,12 +567,17 @@ def fielding_dismissals(clean_delivery_rows: DataFrame) -> DataFrame:
     return (
         clean_delivery_rows.where(F.col("Fielders").isNotNull())
         .groupBy(F.col("Fielders").alias("player_id"))
-        .agg(*[F.count(F.when(kind == F.lit(text), F.lit(1))).alias(name) for name, text in FIELDING_KINDS])
+        .agg(*[F.count(F.when(kind.isin(*texts), F.lit(1))).alias(name) for name, texts in FIELDING_KINDS])
         .withColumn("dismissals", F.col("catches") + F.col("run_outs") + F.col("stumpings"))
         .where(F.col("dismissals") > 0)
     )
 
 
+def _bare(name: str) -> Column:
+    """A team name without the white space that some sources leave around it."""
+    return F.regexp_replace(name, r"^\s+|\s+$", "")
+
+
 def chase_success_by_venue(fact: DataFrame, dim_match: DataFrame, dim_team: DataFrame) -> DataFrame:
     """Per venue and season: decided matches with a known chasing side, and how often the
     side batting second won.
@@ -586,12 +591,12 @@ def chase_success_by_venue(fact: DataFrame, dim_match: DataFrame, dim_team: Data
         fact.where((F.col("Innings_No") == 2) & F.col("batting_team_id").isNotNull())
         .groupBy("match_id")
         .agg(F.min("batting_team_id").alias("team_id"))
-        .join(dim_team.select(F.col("Team_Id").alias("team_id"), F.col("Team_Name").alias("chaser")), "team_id")
+        .join(dim_team.select(F.col("Team_Id").alias("team_id"), _bare("Team_Name").alias("chaser")), "team_id")
     )
     decided = dim_match.where(
         F.col("Venue_Name").isNotNull()
         & ((F.col("match_winner") == F.col("Team1")) | (F.col("match_winner") == F.col("Team2")))
-    ).select("match_id", F.col("Venue_Name").alias("venue"), F.col("Season_Year").alias("season"), "Team1", "Team2", "match_winner")
+    ).select("match_id", F.col("Venue_Name").alias("venue"), F.col("Season_Year").alias("season"), *[_bare(c).alias(c) for c in ("Team1", "Team2", "match_winner")])
     known = decided.join(chasers, "match_id").where((F.col("chaser") == F.col("Team1")) | (F.col("chaser") == F.col("Team2")))
     return (
         known.groupBy("venue", "season")
@@ -608,22 +613,28 @@ def partnership_by_wicket(fact: DataFrame) -> DataFrame:
     first wicket fell): runs with extras, deliveries, and whether a wicket ended it.
 
     A delivery belongs to partnership 1 + (wickets that fell strictly before its over and
-    ball), so identical repeated deliveries land in the same partnership. The window is
-    per innings, which the laws of the game keep small.
+    ball). Repeated deliveries of a ball are first reduced to one row, so that a wicket in
+    them falls once. The window is per innings, which the laws of the game keep small.
     """
     pos = F.col("Over_id").cast("bigint") * 1000 + F.col("Ball_id")
     wicket = F.when(F.col("player_out_id").isNotNull() & (F.col("player_out_id") != -1), F.lit(1)).otherwise(F.lit(0))
     w = Window.partitionBy("match_id", "Innings_No").orderBy(pos).rangeBetween(Window.unboundedPreceding, -1)
     runs = F.coalesce(F.col("Runs_Scored"), F.lit(0)) + F.coalesce(F.col("Extra_runs"), F.lit(0))
-    numbered = fact.where(F.col("Over_id").isNotNull() & F.col("Ball_id").isNotNull()).select(
+    balls = (
+        fact.where(F.col("Over_id").isNotNull() & F.col("Ball_id").isNotNull())
+        .groupBy("match_id", "Innings_No", "Over_id", "Ball_id")
+        .agg(F.sum(runs).alias("runs"), F.count(F.lit(1)).alias("deliveries"), F.max(wicket).alias("out"))
+    )
+    numbered = balls.select(
         "match_id",
         F.col("Innings_No").alias("innings"),
-        (F.coalesce(F.sum(wicket).over(w), F.lit(0)) + 1).cast("int").alias("wicket"),
-        runs.alias("runs"),
-        wicket.alias("out"),
+        (F.coalesce(F.sum("out").over(w), F.lit(0)) + 1).cast("int").alias("wicket"),
+        "runs",
+        "deliveries",
+        "out",
     )
     return numbered.groupBy("match_id", "innings", "wicket").agg(
         total("runs").alias("runs"),
-        F.count(F.lit(1)).alias("deliveries"),
+        F.sum("deliveries").alias("deliveries"),
         (F.max("out") == 1).alias("ended_by_wicket"),
     )

@@ -75,6 +75,7 @@ def read_csv(spark: SparkSession, path: str, columns: Iterable[str] | None = Non
         spark.read.option("header", True)
         .option("mode", "PERMISSIVE")
         .option("escape", '"')
+        .option("multiLine", True)  # quoted text may hold line breaks; each file is one task
         .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -28,7 +28,7 @@ RUNNERS.update(
         "match_info_violations": validation.match_info_violations,
         "player_match_violations": validation.player_match_violations,
         "deliveries_violations": validation.deliveries_violations,
-        "raw_validation_report": validation.raw_validation_report,
+        "raw_validation_report": jobs.raw_validation_report_job,
         "validation_examples": validation.validation_examples_report,
         "sentinel_missing_counts": validation.sentinel_missing_counts,
         "date_format_violations": validation.date_format_violations,
@@ -44,6 +44,7 @@ RUNNERS.update(
         "season_reload": jobs.season_reload_job,
         "match_upsert": jobs.match_upsert_job,
         "player_form_trend": form.player_form_trend,
+        "team_form": form.team_form,
     }
 )
 ORDERED = {
