@@ -185,6 +185,13 @@ def _rows(frequent: np.ndarray, word: np.ndarray) -> np.ndarray:
     return np.where(np.append(frequent, np.uint64(0))[at] == word, at, len(frequent)) if len(frequent) else at
 
 
+def _by_document(ids: np.ndarray, n_known: np.ndarray, base: np.ndarray, score: np.ndarray) -> pd.DataFrame:
+    """Sums of each document's values."""
+    found, at = np.unique(ids, return_inverse=True)
+    known = np.bincount(at, n_known, len(found)).astype(np.int64)
+    return pd.DataFrame({"doc_id": found, "n_known": known, "base": np.bincount(at, base), "score": np.bincount(at, score)})
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of all texts, learned from those that are not held out.
 
@@ -237,23 +244,23 @@ def score_texts(docs: DataFrame) -> DataFrame:
         share = corpus.section_share(np.bincount(context[train], minlength=CONTEXTS))
         inside = section_probabilities(pairs // CONTEXTS, pairs % CONTEXTS, count, len(vocabulary), (at, context), seed=int(key[0]) + 1)
         seen = np.append(np.bincount(code, minlength=len(vocabulary)), 0)
-        docs_here, doc = np.unique(ids, return_inverse=True)
+        part = _by_document(ids, n_known=known, base=np.log10(seen[at] + 0.1), score=np.log10(inside * share[context]))
+        shelf = (mix(part["doc_id"].to_numpy(np.int64).view(np.uint64)) % np.uint64(corpus.sections)).astype(np.int64)
+        part = part.iloc[np.argsort(shelf, kind="stable")]
+        found, starts = np.unique(np.sort(shelf), return_index=True)
+        return pd.DataFrame({"shelf": found} | {c: np.split(part[c].to_numpy(), starts[1:]) for c in part})
 
-        def add(values: np.ndarray) -> np.ndarray:
-            return np.bincount(doc, values, len(docs_here))
-
-        return pd.DataFrame(
-            {
-                "doc_id": docs_here,
-                "n_known": add(known).astype(np.int64),
-                "base": add(np.log10(seen[at] + 0.1)),
-                "score": add(np.log10(inside * share[context])),
-            }
-        )
+    def add_sections(rows: pd.DataFrame) -> pd.DataFrame:
+        lists = {c: np.concatenate(rows[c].to_list()) for c in ("doc_id", "n_known", "base", "score")}
+        return _by_document(lists.pop("doc_id"), **lists)
 
     first = docs.mapInArrow(frequent_part, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double")
     dealt = docs.mapInArrow(deal, "section bigint, ids array<bigint>, words array<bigint>, contexts array<int>")
-    rest = dealt.groupBy("section").applyInPandas(score_section, "doc_id bigint, n_known bigint, base double, score double")
+    # Each section knows a part of most documents. The parts travel as lists, one for each shelf of documents.
+    shelves = dealt.groupBy("section").applyInPandas(
+        score_section, "shelf bigint, doc_id array<bigint>, n_known array<bigint>, base array<double>, score array<double>"
+    )
+    rest = shelves.groupBy("shelf").applyInPandas(add_sections, "doc_id bigint, n_known bigint, base double, score double")
     nothing = F.lit(None)
     parts = first.union(
         rest.select("doc_id", nothing.cast("boolean"), nothing.cast("bigint"), "n_known", "base", "score")

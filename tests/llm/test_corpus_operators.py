@@ -204,7 +204,9 @@ def test_incomplete_segments_have_no_payload():
     assert warc.unchunked(b"5\r\nab\r\n") is None
 
 
-def test_language_model_scores(docs, texts):
+@pytest.mark.parametrize("section_tokens", [language_model.SECTION_TOKENS, 300])
+def test_language_model_scores(docs, texts, monkeypatch, section_tokens):
+    monkeypatch.setattr(language_model, "SECTION_TOKENS", section_tokens)
     held = docs.withColumn("held_out", F.col("doc_id") % 4 == 0)
     got = by_id(language_model.score_texts(held), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     words = {i: [*re.findall(SPACES, lower(t)), None] for i, t in texts.items()}
