@@ -692,3 +692,50 @@ SELECT team, match_id, match_date, count(*) OVER w AS recent_matches,
   CAST(coalesce(sum(CASE WHEN match_winner = team THEN 1 ELSE 0 END) OVER w, 0) AS BIGINT) AS recent_wins,
   CAST(coalesce(sum(CASE WHEN match_winner <> team AND match_winner IN (Team1, Team2) THEN 1 ELSE 0 END) OVER w, 0) AS BIGINT) AS recent_losses
 FROM e WINDOW w AS (PARTITION BY team ORDER BY match_date, match_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
+
+PLAYER_TEAM_HISTORY_SQL = """
+WITH once AS (
+  SELECT Player_Id AS p, Match_Id AS m, Season_year AS s, trim(Player_team, ' ') AS team
+  FROM player_match WHERE Player_Id <> -1
+  QUALIFY row_number() OVER (PARTITION BY Player_Id, Match_Id ORDER BY Player_match_SK) = 1
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY p ORDER BY s, m) AS n, row_number() OVER (PARTITION BY p, team ORDER BY s, m) AS k FROM once
+), runs AS (
+  SELECT p, team, min(n) AS began, arg_min(s, n) AS s1, arg_min(m, n) AS m1, arg_max(s, n) AS s2, arg_max(m, n) AS m2, count(*) AS c
+  FROM placed GROUP BY p, team, n - k
+)
+SELECT p AS player_id, row_number() OVER (PARTITION BY p ORDER BY began) AS stint, team, s1 AS first_season,
+  m1 AS first_match_id, s2 AS last_season, m2 AS last_match_id, c AS matches FROM runs
+"""
+
+FACT_PLAYER_MATCH_SQL = """
+WITH line AS (
+  SELECT Match_Id AS match_id, Player_Id AS player_id, trim(arg_min(struct_pack(t := Player_team), Player_match_SK).t, ' ') AS team
+  FROM player_match WHERE Player_Id <> -1 GROUP BY ALL
+), bat AS (
+  SELECT MatcH_id AS match_id, Striker AS player_id, sum(Runs_Scored) AS runs, count(*) AS balls,
+    count(*) FILTER (Runs_Scored = 4) AS fours, count(*) FILTER (Runs_Scored = 6) AS sixes FROM ball_by_ball GROUP BY ALL
+), bowl AS (
+  SELECT MatcH_id AS match_id, Bowler AS player_id, count(*) AS balls_bowled, sum(Runs_Scored + Wides + Noballs) AS conceded,
+    sum(Bowler_Wicket) AS wickets FROM ball_by_ball GROUP BY ALL
+), dismissed AS (SELECT MatcH_id AS match_id, Player_Out AS player_id, count(*) AS dismissals FROM ball_by_ball GROUP BY ALL
+), field AS (SELECT MatcH_id AS match_id, Fielders AS player_id, count(*) AS fielding FROM ball_by_ball GROUP BY ALL
+), everyone AS (
+  SELECT match_id, player_id FROM line UNION SELECT match_id, player_id FROM bat UNION SELECT match_id, player_id FROM bowl
+  UNION SELECT match_id, player_id FROM dismissed UNION SELECT match_id, player_id FROM field
+  UNION SELECT MatcH_id, Non_Striker FROM ball_by_ball
+)
+SELECT match_id, player_id, (match_id, player_id) IN (SELECT (match_id, player_id) FROM line) AS in_lineup, team,
+  coalesce(runs, 0)::BIGINT AS runs, coalesce(balls, 0) AS balls, coalesce(fours, 0) AS fours, coalesce(sixes, 0) AS sixes,
+  coalesce(dismissals, 0) AS dismissals, coalesce(balls_bowled, 0) AS balls_bowled, coalesce(conceded, 0)::BIGINT AS conceded,
+  coalesce(wickets, 0)::BIGINT AS wickets, coalesce(fielding, 0) AS fielding
+FROM everyone LEFT JOIN line USING (match_id, player_id) LEFT JOIN bat USING (match_id, player_id)
+  LEFT JOIN bowl USING (match_id, player_id) LEFT JOIN dismissed USING (match_id, player_id) LEFT JOIN field USING (match_id, player_id)
+WHERE player_id <> -1
+"""
+
+BATTER_BOWLER_MATCHUPS_SQL = """
+SELECT Striker AS batter_id, Bowler AS bowler_id, count(*) AS balls, coalesce(sum(Runs_Scored), 0)::BIGINT AS runs,
+  coalesce(sum(Bowler_Wicket), 0)::BIGINT AS wickets, 100.0 * coalesce(sum(Runs_Scored), 0) / count(*) AS strike_rate
+FROM ball_by_ball WHERE Striker <> -1 AND Bowler <> -1 GROUP BY ALL
+"""

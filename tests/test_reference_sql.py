@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from matchlake.plans import form, from_raw, jobs, reference_sql, validation
+from matchlake.plans import form, from_raw, jobs, players, reference_sql, validation
 from matchlake.plans.schema import RAW_TABLES
 
 RUNNERS = {
@@ -45,6 +45,9 @@ RUNNERS.update(
         "match_upsert": jobs.match_upsert_job,
         "player_form_trend": form.player_form_trend,
         "team_form": form.team_form,
+        "player_team_history": players.player_team_history,
+        "fact_player_match": players.fact_player_match,
+        "batter_bowler_matchups": players.batter_bowler_matchups,
     }
 )
 ORDERED = {
