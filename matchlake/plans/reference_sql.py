@@ -739,3 +739,23 @@ SELECT Striker AS batter_id, Bowler AS bowler_id, count(*) AS balls, coalesce(su
   coalesce(sum(Bowler_Wicket), 0)::BIGINT AS wickets, 100.0 * coalesce(sum(Runs_Scored), 0) / count(*) AS strike_rate
 FROM ball_by_ball WHERE Striker <> -1 AND Bowler <> -1 GROUP BY ALL
 """
+
+MATCH_RECONCILIATION_SQL = """
+WITH record AS (
+  SELECT match_id, trim(match_winner) AS winner, trim(ManOfMach) AS best FROM match_info
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY Match_SK DESC) = 1),
+lineup AS (
+  SELECT Match_Id AS match_id, Player_Id AS player_id, trim(Player_team) AS team, trim(Player_Name) AS name,
+    IsPlayers_Team_won AS won, is_manofThematch AS award FROM player_match WHERE Player_Id <> -1),
+balls AS (SELECT MatcH_id AS match_id, unnest([Striker, Non_Striker, Bowler, Player_Out, Fielders]) AS player_id FROM ball_by_ball),
+ids AS (SELECT match_id FROM record UNION SELECT match_id FROM lineup UNION SELECT match_id FROM balls)
+SELECT match_id, 'no_record' AS issue, 0::BIGINT AS players FROM ids ANTI JOIN record USING (match_id)
+UNION ALL SELECT match_id, 'no_lineup', 0 FROM ids ANTI JOIN lineup USING (match_id)
+UNION ALL SELECT match_id, 'no_deliveries', 0 FROM ids ANTI JOIN balls USING (match_id)
+UNION ALL SELECT match_id, 'not_in_lineup', count(DISTINCT player_id) FROM balls ANTI JOIN lineup USING (match_id, player_id)
+  WHERE player_id <> -1 AND match_id IN (SELECT match_id FROM lineup) GROUP BY match_id
+UNION ALL SELECT match_id, 'winner_differs', count(DISTINCT player_id) FROM lineup JOIN record USING (match_id)
+  WHERE CASE won WHEN 1 THEN (team = winner) IS NOT TRUE WHEN 0 THEN team = winner END GROUP BY match_id
+UNION ALL SELECT match_id, 'award_differs', count(DISTINCT player_id) FROM lineup JOIN record USING (match_id)
+  WHERE award = 1 AND (name = best) IS NOT TRUE GROUP BY match_id
+"""

@@ -446,34 +446,22 @@ def captain_win_rate(clean_pm: DataFrame) -> DataFrame:
 def duplicate_delivery_report(deliveries: DataFrame) -> DataFrame:
     """Delivery keys held by two or more rows, with copies and whether all copies agree.
 
-    Keys are counted with a combining hash aggregate. Only rows of keys held more than
-    once are then compared whole (smallest and largest row per key; the copies are
-    identical exactly when those two are equal, NULLs equal), so the row-wide comparison
-    touches the duplicated rows alone. Key parts match NULL-safely.
+    Copies agree if two differently seeded 64-bit hashes of the whole row, in which the places of
+    NULLs count, are the same for all of them. One scan and one narrow shuffle are enough.
     """
-    key = ["MatcH_id", "Innings_No", "Over_id", "Ball_id"]
-    copies = deliveries.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-    d = deliveries.alias("d")
-    k = copies.alias("k")
-    same_key = None
-    for c in key:
-        cond = F.col(f"d.{c}").eqNullSafe(F.col(f"k.{c}"))
-        same_key = cond if same_key is None else same_key & cond
-    repeated = d.join(k, same_key, "left_semi")
-    whole = F.struct(*[F.col(c) for c in deliveries.columns])
-    spread = repeated.groupBy(*key).agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
-    s = spread.alias("s")
-    back = None
-    for c in key:
-        cond = F.col(f"k.{c}").eqNullSafe(F.col(f"s.{c}"))
-        back = cond if back is None else back & cond
-    return k.join(s, back, "inner").select(
-        F.col("k.MatcH_id").alias("match_id"),
-        F.col("k.Innings_No").alias("innings"),
-        F.col("k.Over_id").alias("over_id"),
-        F.col("k.Ball_id").alias("ball_id"),
-        F.col("k.copies").alias("copies"),
-        F.col("s._lo").eqNullSafe(F.col("s._hi")).alias("identical"),
+    nulls = F.concat(*[F.isnull(c).cast("int").cast("string") for c in deliveries.columns])
+    hashes = {f"_hash{seed}": F.xxhash64(F.lit(seed), nulls, *deliveries.columns) for seed in (1, 2)}
+    agree = [F.min(h) == F.max(h) for h in hashes]
+    return (
+        deliveries.withColumns(hashes)
+        .groupBy(
+            F.col("MatcH_id").alias("match_id"),
+            F.col("Innings_No").alias("innings"),
+            F.col("Over_id").alias("over_id"),
+            F.col("Ball_id").alias("ball_id"),
+        )
+        .agg(F.count(F.lit(1)).alias("copies"), (agree[0] & agree[1]).alias("identical"))
+        .where(F.col("copies") >= 2)
     )
 
 

@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from matchlake.plans import form, from_raw, jobs, players, reference_sql, validation
+from matchlake.plans import form, from_raw, jobs, players, reconciliation, reference_sql, validation
 from matchlake.plans.schema import RAW_TABLES
 
 RUNNERS = {
@@ -48,6 +48,7 @@ RUNNERS.update(
         "player_team_history": players.player_team_history,
         "fact_player_match": players.fact_player_match,
         "batter_bowler_matchups": players.batter_bowler_matchups,
+        "match_reconciliation": reconciliation.match_reconciliation,
     }
 )
 ORDERED = {
