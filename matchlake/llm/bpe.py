@@ -12,6 +12,7 @@ from __future__ import annotations
 import codecs
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -23,11 +24,24 @@ from pyspark.sql import functions as F
 
 # How byte-level vocabularies cut text into pieces; no token reaches beyond a piece.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same for texts without characters beyond U+024F, with their letters, numbers and spaces spelt
+# out: the standard library's engine needs half the time, but knows no Unicode categories.
+_LETTERS, _NUMBERS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
+LATIN_PIECES = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
+    f"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
+)
+_BEYOND_LATIN = re.compile("[^\x00-ɏ]")
 CACHED_PIECES = 400_000  # pieces remembered by one worker
 CACHED_LENGTH = 48  # longer pieces seldom come again
 STEP = 256  # bytes read at a time beyond the lookahead
 
 
+def cut(text: str) -> list[str]:
+    """The pieces of ``text``."""
+    return (PIECES if _BEYOND_LATIN.search(text) else LATIN_PIECES).findall(text)
+
+
 def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies.
 
@@ -131,11 +145,11 @@ class BytePairCoder:
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
         if not any(token in text for token in self.special):
-            return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
+            return b"".join(map(self.pieces.__getitem__, cut(text)))
         return b"".join(
             np.array([self.special[part]], dtype="<u4").tobytes()
             if part in self.special
-            else b"".join(map(self.pieces.__getitem__, PIECES.findall(part)))
+            else b"".join(map(self.pieces.__getitem__, cut(part)))
             for part in self.split_special.split(text)
         )
 

@@ -300,3 +300,9 @@ def test_empty_tables(spark, tmp_path):
     assert [r.count() for r in results] == [0] * len(results)
     warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), f"{tmp_path}/warc")
     assert warc.read_archives(spark, f"{tmp_path}/warc").count() == 0
+
+
+def test_latin_texts_are_cut_like_all_others():
+    for c in map(chr, range(0x260)):
+        for text in (c, f"a{c}1", f" {c}{c} x", f"x {c} ", f"?{c}' "):
+            assert bpe.cut(text) == bpe.PIECES.findall(text)
