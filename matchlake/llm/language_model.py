@@ -1,15 +1,17 @@
 """Scoring texts with a hierarchical Pitman-Yor language model trained on the whole corpus.
 
-The word before decides the context: words with the same ending share one, so there are at most
-``CONTEXTS``. Every context is a restaurant whose customers are the words seen after it, and all
-of them share a parent, which knows the words alone. Customers are seated by Gibbs sampling, and
-the probabilities of several seatings are averaged.
+Every word is a restaurant whose customers are the words seen after it. Its parent is the context,
+which words with the same ending share, so there are at most ``CONTEXTS``; the contexts share a
+parent, which knows the words alone. Customers are seated by Gibbs sampling, and the probabilities
+of several seatings are averaged.
 
 To spread the work, the vocabulary is dealt into sections by a hash. A word's probability is that
 of its section in the context times that of the word within the section, where each section has
 restaurants of its own. One task then holds all there is to know about its words, however large
 the corpus. Words with more than a thousandth of all tokens, of which there are at most a thousand,
-form a section that is sent to all tasks instead.
+form a section of their own. All tasks know its contexts and the pairs of two frequent words; where
+only the second word is frequent, the pairs are dealt by the first one. The contexts of this section
+learn from all its tokens, not from the tables of the words.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ SECTION_PRIOR = 50.0  # weight of a section's overall share in each context
 _END = np.uint64(0x5DEECE66D1234567)  # the token at the end of each text
 
 
-def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, word and context of every token; each text ends with one more token."""
+def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, word, word before and context of every token; each text ends with one more token."""
     n = words.texts
     place = np.arange(len(words.hashes)) + np.repeat(np.arange(n), np.diff(words.bounds))
     ends = words.bounds[1:] + np.arange(n)
@@ -51,7 +53,7 @@ def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     context[place + 1] = after
     context[ends + 1] = 0  # a text begins in the context of its own
     text = np.repeat(np.arange(n), np.diff(words.bounds) + 1)
-    return text, word, context[:-1]
+    return text, word, np.append(_END, word[:-1]), context[:-1]
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -79,40 +81,107 @@ def _discount(counts: np.ndarray) -> float:
     return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95))
 
 
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value stands among the sorted ``keys``, and whether it does."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+class _Restaurants:
+    """Restaurants of one level: ``place`` is that of each distinct dish, below ``places``."""
+
+    def __init__(self, place: np.ndarray, count: np.ndarray, places: int):
+        self.place, self.places = place, places
+        self.tables = np.minimum(count, 1).astype(np.float64)
+
+    def seat(self, count: np.ndarray, parent: np.ndarray, draw: np.random.Generator) -> None:
+        """Seat all customers anew; ``parent`` is the probability of each dish one level up."""
+        low = _discount(count)
+        opening = STRENGTH + low * np.bincount(self.place, self.tables, self.places)
+        self.tables = seat(count, opening[self.place] * parent, low, draw)
+        totals = STRENGTH + np.bincount(self.place, count, self.places)
+        self.own = (count - low * self.tables) / totals[self.place]
+        self.share = (STRENGTH + low * np.bincount(self.place, self.tables, self.places)) / totals  # left to the parent
+
+    def predict(self, place: np.ndarray, found: tuple[np.ndarray, np.ndarray], parent: np.ndarray) -> np.ndarray:
+        at, known = found
+        return self.share[place] * parent + (np.where(known, self.own[at], 0.0) if len(self.own) else 0.0)
+
+
 def section_probabilities(
-    word: np.ndarray, context: np.ndarray, count: np.ndarray, vocabulary: int, asked: tuple[np.ndarray, np.ndarray], seed: int
+    word: np.ndarray,
+    context: np.ndarray,
+    count: np.ndarray,
+    vocabulary: int,
+    asked: tuple[np.ndarray, ...],
+    seed: int,
+    before: np.ndarray | None = None,
 ) -> np.ndarray:
     """Averaged predictive probability of each asked (word, context) within one section.
 
     ``word`` (below ``vocabulary``), ``context`` and ``count`` are its distinct training pairs. Asked
-    words equal to ``vocabulary`` are unknown; they share the place of one more word.
+    words equal to ``vocabulary`` are unknown; they share the place of one more word. With ``before``,
+    the number of the word before, the rows are distinct in that too and ``asked`` has it as a third part.
     """
     draw = np.random.default_rng(seed)
-    totals = np.bincount(context, count, CONTEXTS)
-    pairs = word.astype(np.int64) * CONTEXTS + context
-    order = np.argsort(pairs)
-    wanted = asked[0].astype(np.int64) * CONTEXTS + asked[1]
-    at = np.minimum(np.searchsorted(pairs[order], wanted), max(len(pairs) - 1, 0))
-    known = pairs[order][at] == wanted if len(pairs) else np.zeros(len(wanted), dtype=bool)
-    at = order[at] if len(pairs) else at
-    low = _discount(count)
+    cells, cell = np.unique(word.astype(np.int64) * CONTEXTS + context, return_inverse=True)
+    cell_word, cell_context = cells // CONTEXTS, cells % CONTEXTS
+    found = _find(cells, asked[0].astype(np.int64) * CONTEXTS + asked[1])
+    customers = np.bincount(cell, count, len(cells)).astype(np.int64)
+    contexts = _Restaurants(cell_context, customers, CONTEXTS)
+    if before is not None:
+        pairs, order = _pairs(before, word, vocabulary)
+        cell, count = cell[order], count[order]
+        followed = _find(pairs, asked[2] * (vocabulary + 1) + asked[0])
+        firsts = _Restaurants(before[order], count, int(max(before.max(initial=0), asked[2].max(initial=0))) + 1)
     parent = np.full(vocabulary + 1, 1.0 / (vocabulary + 1))
-    tables = np.minimum(count, 1).astype(np.float64)
-    result = np.zeros(len(wanted))
+    likely = parent[cell_word]  # each cell's probability in its context
+    result = np.zeros(len(asked[0]))
     for sweep in range(SWEEPS):
-        opening = STRENGTH + low * np.bincount(context, tables, CONTEXTS)
-        tables = seat(count, opening[context] * parent[word], low, draw)
-        sent = np.bincount(word, tables, vocabulary + 1)
+        if before is not None:
+            firsts.seat(count, likely[cell], draw)
+            customers = np.bincount(cell, firsts.tables, len(cells)).astype(np.int64)
+        contexts.seat(customers, parent[cell_word], draw)
+        sent = np.bincount(cell_word, contexts.tables, vocabulary + 1)
         high = _discount(sent[:-1])
         mass = STRENGTH + high * np.count_nonzero(sent)
         above = seat(sent.astype(np.int64), np.full(len(sent), mass / (vocabulary + 1)), high, draw)
         parent = (sent - high * above + (STRENGTH + high * above.sum()) / (vocabulary + 1)) / (STRENGTH + sent.sum())
+        likely = contexts.own + contexts.share[cell_context] * parent[cell_word]
+        if sweep >= SWEEPS - SAMPLES:
+            some = contexts.predict(asked[1], found, parent[asked[0]])
+            result += some if before is None else firsts.predict(asked[2], followed, some)
+    return result / SAMPLES
+
+
+def _pairs(before: np.ndarray, word: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """One sorted key for each distinct pair of words, and the pairs' order."""
+    keys = before.astype(np.int64) * (vocabulary + 1) + word
+    order = np.argsort(keys)
+    return keys[order], order
+
+
+def pair_probabilities(
+    before: np.ndarray, word: np.ndarray, count: np.ndarray, likely: np.ndarray, asked: tuple[np.ndarray, np.ndarray, np.ndarray], seed: int
+) -> np.ndarray:
+    """Averaged predictive probability of each asked (word before, word) where the contexts are known.
+
+    ``likely`` is the probability of each distinct training pair's word in its context; the third part
+    of ``asked`` is the same for the asked pairs.
+    """
+    draw = np.random.default_rng(seed)
+    width = int(max(word.max(initial=0), asked[1].max(initial=0)))
+    pairs, order = _pairs(before, word, width)
+    found = _find(pairs, asked[0] * (width + 1) + asked[1])
+    count, likely = count[order], likely[order]
+    firsts = _Restaurants(before[order], count, int(max(before.max(initial=0), asked[0].max(initial=0))) + 1)
+    result = np.zeros(len(asked[0]))
+    for sweep in range(SWEEPS):
+        firsts.seat(count, likely, draw)
         if sweep >= SWEEPS - SAMPLES:
-            share = (STRENGTH + low * np.bincount(context, tables, CONTEXTS)) / (STRENGTH + totals)
-            own = (count - low * tables) / (STRENGTH + totals[context])
-            result += share[asked[1]] * parent[asked[0]]
-            if len(pairs):
-                result += np.where(known, own[at], 0.0)
+            result += firsts.predict(asked[0], found, asked[2])
     return result / SAMPLES
 
 
@@ -126,7 +195,9 @@ class Corpus:
     sections: int
     frequent: np.ndarray  # sorted hashes of the frequent words
     counts: np.ndarray  # their tokens
-    log_scores: np.ndarray  # log10 probability of each frequent word in each context
+    inside: np.ndarray  # probability of each frequent word in each context, among the frequent ones
+    share: np.ndarray  # probability of the frequent words in each context
+    log_pairs: np.ndarray  # log10 probability of each frequent word (columns) after each other one (rows)
 
     def section_share(self, in_context: np.ndarray) -> np.ndarray:
         """Probability of a section in each context, given its tokens there."""
@@ -134,13 +205,13 @@ class Corpus:
         return (in_context + SECTION_PRIOR * overall) / (self.contexts + SECTION_PRIOR)
 
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Document id, held out, word and context of the tokens, for (doc_id, text, held_out)."""
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Document id, held out, word, word before and context of the tokens, for (doc_id, text, held_out)."""
     for batch in batches:
         ids, held = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
         for words in split_words(batch.column(1), lower=True):
-            text, word, context = tokens(words)
-            yield ids[words.first + text], held[words.first + text], word, context
+            text, word, before, context = tokens(words)
+            yield ids[words.first + text], held[words.first + text], word, before, context
 
 
 def _table(**columns: np.ndarray) -> pa.RecordBatch:
@@ -148,7 +219,7 @@ def _table(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, held, word, _ in _batches(batches):
+    for _, held, word, _, _ in _batches(batches):
         found, n = np.unique(word[~held], return_counts=True)
         yield _table(word=found.view(np.int64), n=n)
 
@@ -161,21 +232,34 @@ def learn(docs: DataFrame) -> Corpus:
     hashes, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     frequent, n = np.sort(hashes), n[np.argsort(hashes)]
 
+    size, width = (len(frequent) + 1) * CONTEXTS, len(frequent)  # the last row: all other words
+
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((len(frequent) + 1) * CONTEXTS, dtype=np.int64)  # the last row: all other words
-        for _, held, word, context in _batches(batches):
-            seen += np.bincount(_rows(frequent, word[~held]) * CONTEXTS + context[~held], minlength=len(seen))
+        seen = np.zeros(size + width * (width + CONTEXTS), dtype=np.int64)
+        for _, held, word, before, context in _batches(batches):
+            row, first = _rows(frequent, word[~held]), _rows(frequent, before[~held])
+            some = first < width
+            seen[:size] += np.bincount(row * CONTEXTS + context[~held], minlength=size)
+            seen[size : size + width * CONTEXTS] += np.bincount(first[some] * CONTEXTS + context[~held][some], minlength=width * CONTEXTS)
+            some &= row < width
+            seen[size + width * CONTEXTS :] += np.bincount(first[some] * width + row[some], minlength=width * width)
         yield _table(cell=np.flatnonzero(seen), n=seen[seen > 0])
 
     found = docs.mapInArrow(cells, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    grid = np.zeros((len(frequent) + 1) * CONTEXTS, dtype=np.int64)
-    grid[found["cell"]] = found["n"]
-    grid = grid.reshape(-1, CONTEXTS)
-    corpus = Corpus(total, vocabulary, grid.sum(axis=0), 1 + total // SECTION_TOKENS, frequent, n, np.zeros((len(frequent), CONTEXTS)))
+    seen = np.zeros(size + width * (width + CONTEXTS), dtype=np.int64)
+    seen[found["cell"]] = found["n"]
+    grid, after, pairs = np.split(seen, [size, size + width * CONTEXTS])
+    grid, pairs = grid.reshape(-1, CONTEXTS), pairs.reshape(width, width)
+    after = np.array([int(row.argmax()) for row in after.reshape(width, CONTEXTS)], dtype=np.int64)  # each frequent word's context
     word, context = np.nonzero(grid[:-1])
-    asked = tuple(a.ravel() for a in np.indices(corpus.log_scores.shape))
-    inside = section_probabilities(word, context, grid[word, context], len(frequent), asked, seed=0)
-    corpus.log_scores = np.log10(inside.reshape(corpus.log_scores.shape) * corpus.section_share(grid[:-1].sum(axis=0)))
+    asked = tuple(a.ravel() for a in np.indices((width, CONTEXTS)))
+    inside = section_probabilities(word, context, grid[word, context], width, asked, seed=0).reshape(width, CONTEXTS)
+    corpus = Corpus(total, vocabulary, grid.sum(axis=0), 1 + total // SECTION_TOKENS, frequent, n, inside, np.zeros(0), np.zeros((width, width)))
+    corpus.share = corpus.section_share(grid[:-1].sum(axis=0))
+    before, word = np.nonzero(pairs)
+    first, second = (a.ravel() for a in np.indices(pairs.shape))
+    found = pair_probabilities(before, word, pairs[before, word], inside[word, after[before]], (first, second, inside[second, after[first]]), seed=0)
+    corpus.log_pairs = np.log10(found.reshape(pairs.shape) * corpus.share[after][:, None])
     return corpus
 
 
@@ -192,6 +276,36 @@ def _by_document(ids: np.ndarray, n_known: np.ndarray, base: np.ndarray, score:
     return pd.DataFrame({"doc_id": found, "n_known": known, "base": np.bincount(at, base), "score": np.bincount(at, score)})
 
 
+def _distinct(first: np.ndarray, word: np.ndarray, words: int, train: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of a word before and a word: number of the former, its context, the word and
+    the pair's count in training. Last, which pair each token is."""
+    firsts, first = np.unique(first, return_inverse=True)
+    pairs, pair = np.unique(first * words + word, return_inverse=True)
+    before = pairs // max(words, 1)
+    return before, firsts[before] % CONTEXTS, pairs - before * words, np.bincount(pair[train], minlength=len(pairs)), pair
+
+
+def _score_rare(corpus: Corpus, word: np.ndarray, first: np.ndarray, train: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether training has each word of a section, and the log10 scores of the word count and the model."""
+    vocabulary = np.unique(word[train])
+    at, known = _find(vocabulary, word)
+    at[~known] = len(vocabulary)
+    share = corpus.section_share(np.bincount(first[train] % CONTEXTS, minlength=CONTEXTS))
+    base = np.log10(np.bincount(at[train], minlength=len(vocabulary) + 1) + 0.1)[at]
+    before, context, at, count, pair = _distinct(first, at, len(vocabulary) + 1, train)
+    seen = count > 0
+    inside = section_probabilities(at[seen], context[seen], count[seen], len(vocabulary), (at, context, before), seed, before[seen])
+    return known, base, np.log10(inside * share[context])[pair]
+
+
+def _score_frequent(corpus: Corpus, row: np.ndarray, first: np.ndarray, train: np.ndarray, seed: int) -> np.ndarray:
+    """Log10 scores of frequent words after others."""
+    before, context, row, count, pair = _distinct(first, row, len(corpus.frequent), train)
+    likely, seen = corpus.inside[row, context], count > 0
+    inside = pair_probabilities(before[seen], row[seen], count[seen], likely[seen], (before, row, likely), seed)
+    return np.log10(inside * corpus.share[context])[pair]
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of all texts, learned from those that are not held out.
 
@@ -206,8 +320,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def frequent_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_counts = np.log10(np.append(corpus.counts, 0) + 0.1)
-        scores = np.vstack([corpus.log_scores, np.zeros((1, CONTEXTS))])
-        for ids, held, word, context in _batches(batches):
+        scores = np.pad(corpus.log_pairs, (0, 1))  # 0 where either word is not frequent
+        for ids, held, word, before, _ in _batches(batches):
             row = _rows(corpus.frequent, word)
             known = row < len(corpus.frequent)
             starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
@@ -217,34 +331,34 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 n_tokens=np.diff(np.append(starts, len(ids))),
                 n_known=np.add.reduceat(known.astype(np.int64), starts),
                 base=np.add.reduceat(np.where(known, log_counts[row], 0.0), starts),
-                score=np.add.reduceat(scores[row, context], starts),
+                score=np.add.reduceat(scores[_rows(corpus.frequent, before), row], starts),
             )
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, held, word, context in _batches(batches):
-            rest = _rows(corpus.frequent, word) == len(corpus.frequent)
-            ids, word, context = ids[rest], word[rest], np.where(held, context + CONTEXTS, context)[rest]
-            section = (mix(word) % np.uint64(corpus.sections)).astype(np.int64)
+        for ids, held, word, before, context in _batches(batches):
+            rare = _rows(corpus.frequent, word) == len(corpus.frequent)
+            rest = rare | (_rows(corpus.frequent, before) == len(corpus.frequent))
+            # The low bits of the word before make room for its context and whether the text is held out.
+            first = mix(before) // np.uint64(2 * CONTEXTS) * np.uint64(2 * CONTEXTS) + np.where(held, context + CONTEXTS, context).astype(np.uint64)
+            section = (mix(np.where(rare, word, before)) % np.uint64(corpus.sections)).astype(np.int64)[rest]
             order = np.argsort(section, kind="stable")
             found, starts = np.unique(section[order], return_index=True)
             offsets = pa.array(np.append(starts, len(order)).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in (ids, word.view(np.int64), context.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([pa.array(found), *lists], names=["section", "ids", "words", "contexts"])
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(c[rest][order])) for c in (ids, word.view(np.int64), first.view(np.int64))]
+            yield pa.RecordBatch.from_arrays([pa.array(found), *lists], names=["section", "ids", "words", "firsts"])
 
     def score_section(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        ids, word, context = (np.concatenate(rows[c].to_list()) for c in ("ids", "words", "contexts"))
-        train = context < CONTEXTS
-        context = context % CONTEXTS
-        vocabulary, code = np.unique(word[train], return_inverse=True)
-        pairs, count = np.unique(code.astype(np.int64) * CONTEXTS + context[train], return_counts=True)
-        at = np.searchsorted(vocabulary, word)
-        known = np.append(vocabulary, 0)[at] == word
-        known &= at < len(vocabulary)
-        at = np.where(known, at, len(vocabulary))
-        share = corpus.section_share(np.bincount(context[train], minlength=CONTEXTS))
-        inside = section_probabilities(pairs // CONTEXTS, pairs % CONTEXTS, count, len(vocabulary), (at, context), seed=int(key[0]) + 1)
-        seen = np.append(np.bincount(code, minlength=len(vocabulary)), 0)
-        part = _by_document(ids, n_known=known, base=np.log10(seen[at] + 0.1), score=np.log10(inside * share[context]))
+        ids, word, first = (np.concatenate(rows[c].to_list()) for c in ("ids", "words", "firsts"))
+        train = first & CONTEXTS == 0
+        first &= ~CONTEXTS
+        row = _rows(corpus.frequent, word.view(np.uint64))
+        rare = row == len(corpus.frequent)
+        seed = int(key[0]) + 1
+        known, base, score = np.zeros(len(ids), dtype=bool), np.zeros(len(ids)), np.zeros(len(ids))
+        score[~rare] = _score_frequent(corpus, row[~rare], first[~rare], train[~rare], seed)
+        word, first, train = word[rare], first[rare], train[rare]
+        known[rare], base[rare], score[rare] = _score_rare(corpus, word, first, train, seed)
+        part = _by_document(ids, n_known=known, base=base, score=score)
         shelf = (mix(part["doc_id"].to_numpy(np.int64).view(np.uint64)) % np.uint64(corpus.sections)).astype(np.int64)
         part = part.iloc[np.argsort(shelf, kind="stable")]
         found, starts = np.unique(np.sort(shelf), return_index=True)
@@ -255,7 +369,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         return _by_document(lists.pop("doc_id"), **lists)
 
     first = docs.mapInArrow(frequent_part, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double")
-    dealt = docs.mapInArrow(deal, "section bigint, ids array<bigint>, words array<bigint>, contexts array<int>")
+    dealt = docs.mapInArrow(deal, "section bigint, ids array<bigint>, words array<bigint>, firsts array<bigint>")
     # Each section knows a part of most documents. The parts travel as lists, one for each shelf of documents.
     shelves = dealt.groupBy("section").applyInPandas(
         score_section, "shelf bigint, doc_id array<bigint>, n_known array<bigint>, base array<double>, score array<double>"

@@ -219,6 +219,26 @@ def test_language_model_scores(docs, texts, monkeypatch, section_tokens):
         assert got[i][4] == pytest.approx(base) and got[i][5] < 0
 
 
+@pytest.mark.parametrize("frequent_share", [1, 10, 1000])  # no word, those that follow, and all words are frequent
+def test_words_with_one_ending_are_followed_by_their_own(spark, monkeypatch, frequent_share):
+    monkeypatch.setattr(language_model, "FREQUENT_SHARE", frequent_share)
+    pairs = [(a + "alt", ("pepper", "traffic")[n % 2]) for n, a in enumerate("bcdfghjklmnp")]
+    rows = [(" ".join(p), False) for p in pairs * 20] + [(f"{a} {b}", True) for a, _ in pairs for b in ("pepper", "traffic")]
+    frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, text string, held_out boolean")
+    got = by_id(language_model.score_texts(frame), "score")
+    for i, (text, held) in enumerate(rows):
+        if held and tuple(text.split()) in pairs:
+            other = next(k for k, r in enumerate(rows) if r[1] and r[0].split()[0] == text.split()[0] and r[0] != text)
+            assert got[i][0] > got[other][0] + 0.5
+
+
+def test_probabilities_after_a_word_add_up():
+    word, context, before, count = np.array([0, 0, 1, 2]), np.array([1, 1, 1, 3]), np.array([0, 1, 1, 2]), np.array([50, 1, 2, 9])
+    for b, c in ((0, 1), (1, 1), (2, 3), (3, 1)):
+        asked = np.arange(4), np.full(4, c), np.full(4, b)
+        assert language_model.section_probabilities(word, context, count, 3, asked, 1, before).sum() == pytest.approx(1.0)
+
+
 def test_probabilities_in_a_section_add_up():
     word, context, count = np.array([0, 0, 1, 2]), np.array([0, 1, 1, 3]), np.array([50, 1, 2, 9])
     for c in (0, 1, 2, 3):
