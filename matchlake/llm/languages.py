@@ -166,8 +166,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents in which a language is found, with all columns of ``docs``."""
-    return identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """The documents in which a language is found, with all columns of ``docs``.
+
+    Without any labelled text to learn from, these are all whose text has a letter.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
+    return identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def language_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -261,6 +261,13 @@ def test_languages_of_plain_and_mixed_texts(spark):
     assert all(0 <= g[1] <= 1 for g in got.values())
 
 
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_texts_with_letters_are_kept_with_and_without_labels(spark, lang):
+    rows = [(1, "some words", lang), (2, "é", None), (3, None, lang), (4, "12 !", lang), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in languages.keep_identified(docs).collect()) == [1, 2]
+
+
 def test_fingerprints_follow_edits(docs, texts):
     got = by_id(fingerprints.compare_with_edits(docs), "edited_text", "fingerprint", "edited_fingerprint", "near_edited")
     ids = sorted(texts)
