@@ -4,7 +4,8 @@ A run of bytes is chosen as an anchor if the smallest of its inner substrings is
 last one. The choice depends on the run alone, so two texts that share a passage have the same
 anchors in it, whatever stands around. A fingerprint keeps one anchor, with its position, for each
 of a fixed number of hash ranges; two fingerprints are alike as far as their common anchors lie at
-one common distance.
+the same distance as others nearby. The distance may change along the text, as it does where a
+passage was put in or taken out.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ INNER = 8  # bytes of the inner substrings
 PLACES = 8  # inner substrings in an anchor
 SLOTS = 128  # anchors kept
 POSITION_UNIT = 16  # bytes told apart by a kept position
-DRIFT = 8  # units by which common anchors may lie off their common distance
+POSITIONS = 1 << 16  # units after which kept positions start again
+DRIFT = 8  # units by which the distances of neighbouring common anchors may differ
+NEIGHBOURS = 2  # common anchors on each side, one of which must have the same distance
 
 
 def closed_syncmers(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +58,7 @@ def fingerprint(text: str) -> str:
     slots, first = np.unique(hashes % np.uint64(SLOTS), return_index=True)
     kept = np.zeros((SLOTS, 2), dtype=">u2")
     kept[slots.astype(np.int64), 0] = (hashes[first] >> np.uint64(20)) % np.uint64(65535) + np.uint64(1)
-    kept[slots.astype(np.int64), 1] = at[first] // POSITION_UNIT % 65536
+    kept[slots.astype(np.int64), 1] = at[first] // POSITION_UNIT % POSITIONS
     return kept.tobytes().hex()
 
 
@@ -67,8 +70,12 @@ def likeness(a: str, b: str) -> float:
     common = (x[:, 0] == y[:, 0]) & (x[:, 0] > 0)
     if not common.any():
         return 0.0
-    distance = x[common, 1] - y[common, 1]
-    matched = np.abs(distance - np.sort(distance)[len(distance) // 2]) <= DRIFT
+    distance = (x[common, 1] - y[common, 1])[np.argsort(x[common, 1], kind="stable")]
+    matched = np.full(len(distance), len(distance) == 1)
+    for step in range(1, min(NEIGHBOURS, len(distance) - 1) + 1):
+        change = (distance[step:] - distance[:-step] + POSITIONS // 2) % POSITIONS - POSITIONS // 2
+        matched[step:] |= np.abs(change) <= DRIFT
+        matched[:-step] |= np.abs(change) <= DRIFT
     return float(matched.sum() / ((x[:, 0] > 0) | (y[:, 0] > 0)).sum())
 
 

@@ -283,6 +283,17 @@ def test_fingerprints_follow_edits(docs, texts):
     assert fingerprints.likeness(*map(fingerprints.fingerprint, (one, other))) < 0.1
 
 
+def test_fingerprints_stay_alike_when_passages_move_the_rest():
+    draw = random.Random(8)
+    words = sentence(draw, 6000, "abcdefghijklmnopqrstuvwxyz")
+    one = " ".join(words)
+    inserted = " ".join(words[:3000] + ["new"] * 60 + words[3000:])
+    thinned = " ".join(w for n, w in enumerate(words) if n % 200 > 4)
+    for other in (inserted, thinned):
+        assert fingerprints.likeness(*map(fingerprints.fingerprint, (one, other))) > 0.85
+        assert fingerprints.likeness(*map(fingerprints.fingerprint, (other, one))) > 0.85
+
+
 def test_toxicity_is_learned_and_sees_through_spelling(spark):
     draw = random.Random(6)
     rows = [(" ".join(sentence(draw, 30)) + (" blockhead" if n % 4 == 0 else ""), int(n % 4 == 0)) for n in range(80)]
