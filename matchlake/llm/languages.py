@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 from matchlake.llm.words import Words, split_words
 
 BUCKETS = 1 << 14  # hashed trigrams told apart
-SINGLE_SHARE = 0.99  # of a text's words: from here on no other language is looked for
 STEPS = 8  # of expectation-maximisation
-MAX_LANGUAGES = 3  # in one document
 PENALTY = 3.0  # of each further language, times the logarithm of the word count
 UNKNOWN = "und"
 _LETTER = r"\p{L}"
@@ -108,22 +106,16 @@ def language_shares(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.
     texts, starts = np.repeat(np.arange(len(full)), counts[full]), words.bounds[:-1][full]
     # A floor keeps single words from ruling a language out.
     likelihood = np.exp(np.maximum(by_word - by_word.max(axis=1, keepdims=True), -30.0))
-    shares, _ = _mixture(likelihood, texts, starts, np.ones((len(full), len(model.languages)), dtype=np.float32))
-    best = np.zeros_like(shares)
-    best[np.arange(len(full)), shares.argmax(axis=1)] = 1
-    # Only a text of which a second language may have written a part needs the comparison.
-    mixed = np.flatnonzero(shares.max(axis=1) < SINGLE_SHARE)
-    if len(mixed):
-        rows = np.flatnonzero(np.isin(texts, mixed))
-        sizes = counts[full][mixed]
-        own = likelihood[rows], np.repeat(np.arange(len(mixed)), sizes), np.concatenate(([0], np.cumsum(sizes)[:-1]))
-        rank = np.argsort(np.argsort(-shares[mixed], axis=1, kind="stable"), axis=1)
-        best_fit = np.full(len(mixed), -np.inf)
-        for k in range(1, min(MAX_LANGUAGES, len(model.languages)) + 1):
-            some, fit = _mixture(*own, (rank < k).astype(likelihood.dtype))
-            fit -= PENALTY * k * np.log(sizes + 1)
-            better = fit > best_fit
-            best[mixed[better]], best_fit[better] = some[better], fit[better]
+    known = len(model.languages)
+    penalty = PENALTY * np.log(counts[full] + 1)
+    shares, fit = _mixture(likelihood, texts, starts, np.ones((len(full), known), dtype=np.float32))
+    rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
+    best, best_fit = shares.copy(), fit - penalty * known
+    for k in range(known - 1, 0, -1):
+        some, fit = _mixture(likelihood, texts, starts, (rank < k).astype(likelihood.dtype))
+        fit -= penalty * k
+        better = fit >= best_fit
+        best[better], best_fit[better] = some[better], fit[better]
     alone = np.add.reduceat(np.log(likelihood), starts, axis=0)
     certain = np.exp(alone - alone.max(axis=1, keepdims=True))
     sure = best.max(axis=1) * np.take_along_axis(certain / certain.sum(axis=1, keepdims=True), best.argmax(axis=1)[:, None], 1)[:, 0]

@@ -261,6 +261,18 @@ def test_languages_of_plain_and_mixed_texts(spark):
     assert all(0 <= g[1] <= 1 for g in got.values())
 
 
+def test_small_parts_and_all_languages_of_a_text_are_found(spark):
+    draw = random.Random(9)
+    letters = {"aa": "abcde", "ff": "fghij", "kk": "klmno", "zz": "vwxyz"}
+    rows = [(" ".join(sentence(draw, 60, some)), lang) for lang, some in letters.items() for _ in range(20)]
+    model = languages.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    long = " ".join(sentence(draw, 19810, "abcde") + sentence(draw, 190, "vwxyz"))
+    every = " ".join(w for some in letters.values() for w in sentence(draw, 50, some))
+    asked = spark.createDataFrame([(1, long), (2, every)], "doc_id bigint, text string")
+    got = by_id(languages.identify_languages(asked, model), "lang_pred", "languages")
+    assert got[1][0] == "aa" and set(got[1][1]) == {"aa", "zz"} and set(got[2][1]) == set(letters)
+
+
 @pytest.mark.parametrize("lang", [None, "en"])
 def test_texts_with_letters_are_kept_with_and_without_labels(spark, lang):
     rows = [(1, "some words", lang), (2, "é", None), (3, None, lang), (4, "12 !", lang), (5, "", None)]
