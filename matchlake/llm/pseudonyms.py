@@ -150,6 +150,21 @@ class Pseudonymiser:
         body = self._characters(plain[4:].lower(), "account").upper()
         return _refill(text, f"{plain[:2]}{98 - account_remainder(plain[:2] + '00' + body):02}{body}")
 
+    def _replace_accounts(self, text: str) -> tuple[str, int]:
+        """A match may take in words that follow the number, or begin before it: the longest valid part counts."""
+        out, done, at, found = [], 0, 0, 0
+        while m := _ACCOUNTS.search(text, at):
+            end, new = m.end(), None
+            while end > m.start() and (new := self.account(text[m.start() : end]) if _ACCOUNTS.fullmatch(text, m.start(), end) else None) is None:
+                end = text.rfind(" ", m.start(), end)
+            if new is None:
+                at = m.start() + 1
+            else:
+                out += text[done : m.start()], new
+                done = at = end
+                found += 1
+        return "".join(out) + text[done:], found
+
     def email(self, text: str) -> str | None:
         """The name before the @ changes, letter for letter and digit for digit."""
         name, _, domain = text.partition("@")
@@ -181,7 +196,8 @@ class Pseudonymiser:
             return put(next(k for k in NUMBER_KINDS if m[k] is not None), m[0])
 
         text = _NUMBERS.sub(number, text)
-        text = _ACCOUNTS.sub(lambda m: put("account", m[0]), text)
+        text, accounts = self._replace_accounts(text)
+        found += accounts
         if "@" in text:
             text = _EMAILS.sub(lambda m: put("email", m[0]), text)
         return text, found

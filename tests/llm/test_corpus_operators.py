@@ -333,6 +333,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sorted(pseudonyms.permute(i, 1000, b"k") for i in range(1000)) == list(range(1000))
 
 
+@pytest.mark.parametrize("around", ["{} EUR", "{} PAID IN FULL", "AB12 {} 1", "{0} {0}", "ES00 1111 2222 {}", "{}"])
+def test_account_numbers_are_found_among_upper_case_words(around):
+    # A sample number, not a real account.
+    number = "ES91 2100 0418 4502 0005 1332"
+    tool = pseudonyms.Pseudonymiser("secret")
+    new, found = tool.replace(number)
+    assert found == 1 and new != number and pseudonyms.account_remainder(new.replace(" ", "")) == 1
+    assert tool.replace(around.format(number)) == (around.format(new), around.count("{"))
+
+
 def test_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id bigint, text string, held_out boolean, lang string, toxic int")
     bench = spark.createDataFrame([], "item_id bigint, text string")
