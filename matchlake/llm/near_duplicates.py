@@ -204,8 +204,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with all columns of ``docs``."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near duplicates, with all columns of ``docs``.
+
+    Documents whose id is NULL are not compared, and stay.
+    """
+    return docs.join(near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
 
 
 def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:

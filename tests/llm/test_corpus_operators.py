@@ -86,6 +86,12 @@ def test_near_duplicate_groups_match_brute_force(docs, texts):
     assert near_duplicates.drop_near_duplicates(docs).count() == sum(w[2] for w in want.values())
 
 
+def test_documents_without_id_stay(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (None, "g h i j k l")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id for r in kept.collect()} == {1, None}
+
+
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     whole = by_id(near_duplicates.near_duplicates(docs), "component_id")
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 100)
