@@ -340,7 +340,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
             rest = rare | (_rows(corpus.frequent, before) == len(corpus.frequent))
             # The low bits of the word before make room for its context and whether the text is held out.
             first = mix(before) // np.uint64(2 * CONTEXTS) * np.uint64(2 * CONTEXTS) + np.where(held, context + CONTEXTS, context).astype(np.uint64)
-            section = (mix(np.where(rare, word, before)) % np.uint64(corpus.sections)).astype(np.int64)[rest]
+            section = (mix(np.where(rare, word, before)) % np.uint64(corpus.sections)).astype(np.int64)
+            section = np.where(rare, section, section + corpus.sections)[rest]  # frequent words go to tasks of their own
             order = np.argsort(section, kind="stable")
             found, starts = np.unique(section[order], return_index=True)
             offsets = pa.array(np.append(starts, len(order)).astype(np.int32))
