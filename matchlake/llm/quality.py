@@ -155,8 +155,10 @@ def fit_quality(docs: DataFrame, trusted: DataFrame) -> QualityModel:
     ddl = "good boolean, some boolean, measures array<float>"
     found = rows.select("text", "good", "some").mapInArrow(_measured, ddl).toArrow()
     measures = np.asarray(found["measures"].combine_chunks().flatten()).reshape(-1, MEASURES)
-    good = measures[np.asarray(found["good"].fill_null(False))]
-    unlabelled = measures[np.asarray(found["some"])]
+    # Halves and batches are taken by position, so the order must not go with the texts' kind.
+    order = np.random.default_rng(0).permutation(len(measures))
+    good = measures[order[np.asarray(found["good"].fill_null(False))[order]]]
+    unlabelled = measures[order[np.asarray(found["some"])[order]]]
     if not len(good) or not len(unlabelled):
         return QualityModel(np.zeros((MEASURES, RANGES - 1)), np.zeros((MEASURES, RANGES)), 0.0, 0.5)
     cuts = np.quantile(measures, CUTS, axis=0).T
