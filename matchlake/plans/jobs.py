@@ -72,11 +72,9 @@ def write_validation(raw: Mapping[str, DataFrame], quality_dir: str) -> None:
     written and logged, not enforced.
     """
     report = validation.validation_report(raw)
-    write_table(report, quality_dir, "raw_validation_report")
-    write_table(validation.validation_examples(raw), quality_dir, "validation_examples")
-    for name, df in raw.items():
-        if name in CONTRACTS:
-            write_table(validation.table_violations(df, name), quality_dir, f"{name}_violations")
+    found = {f"{name}_violations": validation.table_violations(df, name) for name, df in raw.items() if name in CONTRACTS}
+    tables = {"raw_validation_report": report, "validation_examples": validation.validation_examples(raw)} | found
+    require_written(write_tables(tables, quality_dir))
     for row in read_table(report.sparkSession, quality_dir, "raw_validation_report").collect():
         log.info("validated %s: %s of %s rows failed", row["table"], row["failed"], row["validated"])
 

@@ -556,6 +556,17 @@ FULL_REFRESH_SQL = (
     f"SELECT 'report', * FROM ({GOLD_REPORT_TABLES_SQL})"
 )
 
+# The same counts over the seasons before 2017, and then over all rows.
+INCREMENTAL_REFRESH_SQL = f"""
+WITH early AS (
+  WITH match_info AS (SELECT * FROM match_info WHERE Season_Year < 2017),
+       player_match AS (SELECT * FROM player_match WHERE Season_year < 2017),
+       ball_by_ball AS (SELECT * FROM ball_by_ball WHERE Season < 2017)
+  {FULL_REFRESH_SQL})
+SELECT layer, "table", early.rows AS rows_before, whole.rows AS rows
+FROM early JOIN ({FULL_REFRESH_SQL}) whole USING (layer, "table")
+"""
+
 
 # Profiles and drift -----------------------------------------------------------------------
 

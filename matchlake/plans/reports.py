@@ -62,26 +62,40 @@ def toss_win_correlation(dim_match: DataFrame) -> DataFrame:
 # --- batting and bowling leaderboards -------------------------------------------------
 
 
-def _batting(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("striker_id").isNotNull()).groupBy("striker_id")
+def striker_totals(fact: DataFrame) -> DataFrame:
+    """Runs off the bat, balls faced, fours and sixes of each striker."""
+    return (
+        fact.where(F.col("striker_id").isNotNull())
+        .groupBy("striker_id")
+        .agg(
+            total("Runs_Scored").alias("runs"),
+            F.count("Ball_id").alias("balls"),
+            F.count(F.when(F.col("Runs_Scored") == 4, F.lit(1))).alias("fours"),
+            F.count(F.when(F.col("Runs_Scored") == 6, F.lit(1))).alias("sixes"),
+        )
+    )
 
 
 def top_run_scorers(fact: DataFrame, dim_player: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top ``n`` strikers by runs off the bat."""
-    per = _batting(fact).agg(total("Runs_Scored").alias("runs"))
-    return leaderboard(per, _names(dim_player), "striker_id", "Player_Id", "runs", ["Player_Name", "runs"], n)
+    return rank_run_scorers(striker_totals(fact), dim_player, n)
+
+
+def rank_run_scorers(strikers: DataFrame, dim_player: DataFrame, n: int = TOP_N) -> DataFrame:
+    """``top_run_scorers`` from ``striker_totals``."""
+    return leaderboard(strikers, _names(dim_player), "striker_id", "Player_Id", "runs", ["Player_Name", "runs"], n)
 
 
 def top_strike_rates(
     fact: DataFrame, dim_player: DataFrame, n: int = TOP_N, min_balls: int = MIN_BALLS
 ) -> DataFrame:
     """Top ``n`` strikers by ``100 * runs / balls`` among those with ``balls >= min_balls``."""
-    per = (
-        _batting(fact)
-        .agg(total("Runs_Scored").alias("runs"), F.count("Ball_id").alias("balls"))
-        .where(F.col("balls") >= min_balls)
-        .withColumn("strike_rate", rate(F.col("runs"), F.col("balls"), 100.0))
-    )
+    return rank_strike_rates(striker_totals(fact), dim_player, n, min_balls)
+
+
+def rank_strike_rates(strikers: DataFrame, dim_player: DataFrame, n: int = TOP_N, min_balls: int = MIN_BALLS) -> DataFrame:
+    """``top_strike_rates`` from ``striker_totals``."""
+    per = strikers.where(F.col("balls") >= min_balls).withColumn("strike_rate", rate(F.col("runs"), F.col("balls"), 100.0))
     return leaderboard(
         per,
         _names(dim_player),
@@ -95,21 +109,26 @@ def top_strike_rates(
 
 def boundary_counts(fact: DataFrame, dim_player: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top ``n`` strikers by deliveries hit for exactly four or six."""
-    per = (
-        _batting(fact)
-        .agg(
-            F.count(F.when(F.col("Runs_Scored") == 4, F.lit(1))).alias("fours"),
-            F.count(F.when(F.col("Runs_Scored") == 6, F.lit(1))).alias("sixes"),
-        )
-        .withColumn("boundaries", F.col("fours") + F.col("sixes"))
-    )
+    return rank_boundaries(striker_totals(fact), dim_player, n)
+
+
+def rank_boundaries(strikers: DataFrame, dim_player: DataFrame, n: int = TOP_N) -> DataFrame:
+    """``boundary_counts`` from ``striker_totals``."""
+    per = strikers.withColumn("boundaries", F.col("fours") + F.col("sixes"))
     return leaderboard(
         per, _names(dim_player), "striker_id", "Player_Id", "boundaries", ["Player_Name", "fours", "sixes", "boundaries"], n
     )
 
 
-def _bowling(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("bowler_id").isNotNull()).groupBy("bowler_id")
+def bowler_totals(fact: DataFrame) -> DataFrame:
+    """Balls bowled, runs conceded and wickets of each bowler."""
+    return (
+        fact.where(F.col("bowler_id").isNotNull())
+        .groupBy("bowler_id")
+        .agg(
+            F.count("Ball_id").alias("balls"), total(_conceded()).alias("conceded"), total("Bowler_Wicket").alias("wickets")
+        )
+    )
 
 
 def _conceded() -> Column:
@@ -119,20 +138,24 @@ def _conceded() -> Column:
 
 def top_wicket_takers(fact: DataFrame, dim_player: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top ``n`` bowlers by wickets credited to the bowler (run outs do not count)."""
-    per = _bowling(fact).agg(total("Bowler_Wicket").alias("wickets"))
-    return leaderboard(per, _names(dim_player), "bowler_id", "Player_Id", "wickets", ["Player_Name", "wickets"], n)
+    return rank_wicket_takers(bowler_totals(fact), dim_player, n)
+
+
+def rank_wicket_takers(bowlers: DataFrame, dim_player: DataFrame, n: int = TOP_N) -> DataFrame:
+    """``top_wicket_takers`` from ``bowler_totals``."""
+    return leaderboard(bowlers, _names(dim_player), "bowler_id", "Player_Id", "wickets", ["Player_Name", "wickets"], n)
 
 
 def best_economy_rates(
     fact: DataFrame, dim_player: DataFrame, n: int = TOP_N, min_balls: int = MIN_BALLS
 ) -> DataFrame:
     """Lowest ``n`` economy rates among bowlers with ``balls >= min_balls``."""
-    per = (
-        _bowling(fact)
-        .agg(total(_conceded()).alias("conceded"), F.count("Ball_id").alias("balls"))
-        .where(F.col("balls") >= min_balls)
-        .withColumn("economy", per_over(F.col("conceded"), F.col("balls")))
-    )
+    return rank_economy_rates(bowler_totals(fact), dim_player, n, min_balls)
+
+
+def rank_economy_rates(bowlers: DataFrame, dim_player: DataFrame, n: int = TOP_N, min_balls: int = MIN_BALLS) -> DataFrame:
+    """``best_economy_rates`` from ``bowler_totals``."""
+    per = bowlers.where(F.col("balls") >= min_balls).withColumn("economy", per_over(F.col("conceded"), F.col("balls")))
     return leaderboard(
         per,
         _names(dim_player),
@@ -161,32 +184,57 @@ def dismissal_share(fact: DataFrame) -> DataFrame:
     The total is a scalar subquery over the same few aggregated rows, so no cross join
     and no single-partition window is needed.
     """
-    mix = dismissal_type_mix(fact)
+    return share_of_dismissals(dismissal_type_mix(fact))
+
+
+def share_of_dismissals(mix: DataFrame) -> DataFrame:
+    """``dismissal_share`` from ``dismissal_type_mix``."""
     grand = mix.agg(F.sum("count")).scalar()
     return mix.withColumn("pct", rate(F.col("count"), grand, 100.0)).orderBy(
         F.col("count").desc(), F.col("dismissal_type").asc()
     )
 
 
-def runs_per_season(fact: DataFrame) -> DataFrame:
-    """Runs off the bat per delivery season, ascending."""
+def season_totals(fact: DataFrame) -> DataFrame:
+    """Runs off the bat of each season, in all overs and in the first six; NULL if no run value is known."""
     return (
         fact.where(F.col("season").isNotNull())
         .groupBy("season")
-        .agg(total("Runs_Scored").alias("total_runs"))
-        .orderBy("season")
+        .agg(
+            F.sum("Runs_Scored").alias("runs"),
+            F.sum(F.when(F.col("Over_id") <= 6, F.col("Runs_Scored"))).alias("powerplay_runs"),
+        )
     )
 
 
+def runs_per_season(fact: DataFrame) -> DataFrame:
+    """Runs off the bat per delivery season, ascending."""
+    return season_runs(season_totals(fact))
+
+
+def season_runs(seasons: DataFrame) -> DataFrame:
+    """``runs_per_season`` from ``season_totals``."""
+    return seasons.select("season", F.coalesce("runs", F.lit(0)).cast("bigint").alias("total_runs")).orderBy("season")
+
+
+def match_totals(fact: DataFrame) -> DataFrame:
+    """Runs off the bat of each match."""
+    return fact.groupBy("match_id").agg(F.sum("Runs_Scored").alias("runs"))
+
+
 def top_scoring_venues(fact: DataFrame, dim_match: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top ``n`` venues by runs off the bat.
 
     Deliveries are summed per match first, so the venue join sees one row per match.
     """
-    per_match = fact.groupBy("match_id").agg(F.sum("Runs_Scored").alias("runs"))
+    return rank_venues(match_totals(fact), dim_match, n)
+
+
+def rank_venues(matches: DataFrame, dim_match: DataFrame, n: int = TOP_N) -> DataFrame:
+    """``top_scoring_venues`` from ``match_totals``."""
     venues = dim_match.where(F.col("Venue_Name").isNotNull()).select("match_id", F.col("Venue_Name").alias("venue"))
     return (
-        per_match.join(venues, "match_id", "inner")
+        matches.join(venues, "match_id", "inner")
         .groupBy("venue")
         .agg(total("runs").alias("total_runs"))
         .orderBy(F.col("total_runs").desc(), F.col("venue").asc())
@@ -196,13 +244,13 @@ def top_scoring_venues(fact: DataFrame, dim_match: DataFrame, n: int = TOP_N) ->
 
 def powerplay_run_share(fact: DataFrame) -> DataFrame:
     """Per season, the percentage of runs off the bat scored in overs 1-6 (no lower bound)."""
-    pp = F.coalesce(F.sum(F.when(F.col("Over_id") <= 6, F.col("Runs_Scored"))), F.lit(0))
-    return (
-        fact.where(F.col("season").isNotNull())
-        .groupBy("season")
-        .agg(rate(pp, F.sum("Runs_Scored"), 100.0).alias("powerplay_pct"))
-        .orderBy("season")
-    )
+    return powerplay_share(season_totals(fact))
+
+
+def powerplay_share(seasons: DataFrame) -> DataFrame:
+    """``powerplay_run_share`` from ``season_totals``."""
+    early = F.coalesce("powerplay_runs", F.lit(0))
+    return seasons.select("season", rate(early, F.col("runs"), 100.0).alias("powerplay_pct")).orderBy("season")
 
 
 # --- standings and results between teams ---------------------------------------------
@@ -383,7 +431,7 @@ def batting_hand_strike_rates(fact: DataFrame, dim_player: DataFrame) -> DataFra
 
     Deliveries are reduced per striker before the player join.
     """
-    per = _batting(fact).agg(F.sum("Runs_Scored").alias("runs"), F.count("Ball_id").alias("balls"))
+    per = fact.where(F.col("striker_id").isNotNull()).groupBy("striker_id").agg(F.sum("Runs_Scored").alias("runs"), F.count("Ball_id").alias("balls"))
     hands = dim_player.select("Player_Id", F.col("Batting_hand").alias("batting_hand"))
     return (
         per.join(hands, per["striker_id"] == hands["Player_Id"], "inner")
@@ -395,7 +443,7 @@ def batting_hand_strike_rates(fact: DataFrame, dim_player: DataFrame) -> DataFra
 
 def wickets_by_bowling_skill(fact: DataFrame, dim_player: DataFrame) -> DataFrame:
     """Balls, runs conceded, wickets and economy per bowling style of the bowler."""
-    per = _bowling(fact).agg(
+    per = fact.where(F.col("bowler_id").isNotNull()).groupBy("bowler_id").agg(
         F.count("Ball_id").alias("balls"),
         F.sum(_conceded()).alias("conceded"),
         F.sum("Bowler_Wicket").alias("wickets"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -19,6 +20,8 @@ from matchlake.operators.frames import union_all
 
 log = logging.getLogger(__name__)
 
+WRITES_AT_ONCE = 6  # tables of one set
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` in a layer folder: ``<base_dir>/<name>.parquet``."""
@@ -147,18 +150,21 @@ def write_table(df: DataFrame, base_dir: str, name: str, partition_by: Iterable[
 def write_tables(
     frames: Mapping[str, DataFrame], base_dir: str, partition_by: Mapping[str, Iterable[str]] | None = None
 ) -> list[WriteResult]:
-    """Write a table set. Every write is attempted; failures are logged and reported.
+    """Write a table set, a few tables at a time. Every write is attempted; failures are logged and reported.
 
     ``partition_by`` optionally names partition columns per table."""
-    results = []
     layout = partition_by or {}
-    for name, df in frames.items():
+
+    def write(name: str) -> WriteResult:
         try:
-            results.append(WriteResult(name, write_table(df, base_dir, name, layout.get(name, ())), True))
+            return WriteResult(name, write_table(frames[name], base_dir, name, layout.get(name, ())), True)
         except Exception as err:  # every table is attempted; callers decide on failures
             log.error("writing %s failed: %s", name, err)
-            results.append(WriteResult(name, table_path(base_dir, name), False, str(err)))
-    return results
+            return WriteResult(name, table_path(base_dir, name), False, str(err))
+
+    # Small tables leave most of a cluster idle, so their jobs overlap.
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        return list(pool.map(write, frames))
 
 
 def require_written(results: Iterable[WriteResult]) -> None:

@@ -126,7 +126,8 @@ def compact_changes(spark: SparkSession, change_table: str, keys: Sequence[str],
     return upto
 
 
-def _run_updates(totals: DataFrame, change_table: str, checkpoint: str) -> None:
+def run_updates(totals: DataFrame, change_table: str, checkpoint: str) -> None:
+    """Write the rows that each micro-batch updates to the change table until the stream has caught up."""
     query = (
         totals.writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: write_changes(batch, batch_id, change_table))
@@ -153,7 +154,7 @@ def innings_scoreboard(
 ) -> None:
     """Keep running innings totals (deliveries, runs with extras, extras, wickets)."""
     stream = arriving_deliveries(spark, landing_dir, max_files_per_trigger)
-    _run_updates(reports.innings_totals(delivery_measures(stream)), change_table, checkpoint)
+    run_updates(reports.innings_totals(delivery_measures(stream)), change_table, checkpoint)
 
 
 def scoreboard(spark: SparkSession, change_table: str, snapshot_root: str | None = None) -> DataFrame:
@@ -171,7 +172,7 @@ def validation_monitor(
     contract = CONTRACTS["ball_by_ball"]
     found = stream.where(quality.fails(stream, contract)).select(F.inline(quality.violations_array(stream, contract)))
     counts = found.groupBy("column_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
-    _run_updates(counts, change_table, checkpoint)
+    run_updates(counts, change_table, checkpoint)
 
 
 def violation_counts(spark: SparkSession, change_table: str, snapshot_root: str | None = None) -> DataFrame:
