@@ -270,3 +270,8 @@ def chase_success_by_venue(spark: SparkSession, raw_dir: str) -> DataFrame:
 def partnership_by_wicket(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Partnerships per innings, numbered by the wicket that ended them."""
     return reports.partnership_by_wicket(fact_deliveries(spark, raw_dir))
+
+
+def runs_by_level(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Runs by season, venue and batting team with every subtotal."""
+    return reports.runs_by_level(fact_deliveries(spark, raw_dir), dim_match(spark, raw_dir))

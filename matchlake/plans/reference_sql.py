@@ -770,3 +770,71 @@ UNION ALL SELECT match_id, 'winner_differs', count(DISTINCT player_id) FROM line
 UNION ALL SELECT match_id, 'award_differs', count(DISTINCT player_id) FROM lineup JOIN record USING (match_id)
   WHERE award = 1 AND (name = best) IS NOT TRUE GROUP BY match_id
 """
+
+
+# Form, survival and subtotals ---------------------------------------------------------------
+
+FORM_BEFORE_MATCH_SQL = f"""
+WITH d AS (
+  SELECT f.*, match_date FROM ({FACT_DELIVERIES_SQL}) f JOIN ({DIM_MATCH_SQL}) USING (match_id)
+  WHERE bowler_id IS NOT NULL AND match_date IS NOT NULL),
+days AS (
+  SELECT bowler_id, match_date AS day, count(*) AS balls, coalesce(sum(Runs_Scored + Wides + Noballs), 0) AS conceded,
+    coalesce(sum(Bowler_Wicket), 0) AS wickets FROM d GROUP BY ALL),
+innings AS (SELECT DISTINCT match_id, Innings_No AS innings, bowler_id, match_date FROM d)
+SELECT match_id, innings, i.bowler_id, match_date, day AS last_date, CAST(balls AS BIGINT) AS last_balls,
+  CAST(conceded AS BIGINT) AS last_conceded, CAST(wickets AS BIGINT) AS last_wickets
+FROM innings i ASOF LEFT JOIN days ON i.bowler_id = days.bowler_id AND i.match_date > days.day
+"""
+
+BATTING_SURVIVAL_SQL = """
+WITH balls AS (
+  SELECT MatcH_id, Innings_No, Over_id, Ball_id, any_value(Striker) AS s, any_value(Non_Striker) AS n, any_value(Player_Out) AS o,
+    coalesce(any_value(Runs_Scored), 0) AS runs, coalesce(lower(trim(any_value(Out_type))) <> 'retired hurt', true) AS out
+  FROM ball_by_ball GROUP BY ALL),
+roles AS (
+  SELECT MatcH_id, Innings_No, s AS player_id, runs, false AS out FROM balls
+  UNION ALL SELECT MatcH_id, Innings_No, n, 0, false FROM balls
+  UNION ALL SELECT MatcH_id, Innings_No, o, 0, out FROM balls),
+innings AS (
+  SELECT player_id, sum(runs) AS score, bool_or(out) AS out FROM roles WHERE player_id <> -1 GROUP BY MatcH_id, Innings_No, player_id),
+ends AS (SELECT player_id, score, count(*) AS outs FROM innings WHERE out GROUP BY ALL),
+risks AS (
+  SELECT e.*, (SELECT count(*) FROM innings i WHERE i.player_id = e.player_id AND i.score >= e.score) AS at_risk FROM ends e)
+SELECT player_id, CAST(score AS BIGINT) AS score, outs, at_risk,
+  product(1 - outs / at_risk) OVER (PARTITION BY player_id ORDER BY score) AS chance_beyond
+FROM risks
+"""
+
+RUNS_BY_LEVEL_SQL = f"""
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(season) = 0 THEN 'season' END,
+    CASE WHEN grouping(venue) = 0 THEN 'venue' END, CASE WHEN grouping(team_id) = 0 THEN 'team' END), ''), 'all') AS level,
+  season, venue, team_id, count(*) AS deliveries, CAST(coalesce(sum(Runs_Scored), 0) AS BIGINT) AS runs
+FROM (SELECT season, Venue_Name AS venue, batting_team_id AS team_id, Runs_Scored
+      FROM ({FACT_DELIVERIES_SQL}) LEFT JOIN ({DIM_MATCH_SQL}) USING (match_id))
+GROUP BY CUBE (season, venue, team_id) HAVING count(*) > 0
+"""
+
+_NUMBERS = " UNION ALL ".join(
+    f"SELECT '{t}' AS t, '{c}' AS c, {s} AS s, CAST({v} AS BIGINT) AS v FROM {t}{where}"
+    for t, s, where, columns in (
+        ("ball_by_ball", "Season", "", "Runs_Scored Extra_runs Wides Legbyes Byes Noballs Penalty Bowler_Extras".split()),
+        ("player_match", "Season_year", " WHERE Player_Id <> -1", ["Age_As_on_match"]),
+        ("match_info", "Season_Year", "", ["Win_Margin"]),
+    )
+    for c, v in ((c, _int(c) if c == "Win_Margin" else c) for c in columns)
+)
+
+VALUE_DRIFT_SQL = f"""
+WITH n AS ({_NUMBERS}),
+seasons AS (
+  SELECT t, c, s, lag(s) OVER (PARTITION BY t, c ORDER BY s) AS p, avg(CAST(v IS NULL AS INT)) AS missing,
+    lag(missing) OVER (PARTITION BY t, c ORDER BY s) AS before FROM n GROUP BY t, c, s),
+points AS (SELECT DISTINCT t, c, v AS x FROM n WHERE v IS NOT NULL),
+shares AS (SELECT t, c, s, x, avg(CAST(v <= x AS INT)) AS f FROM n JOIN points USING (t, c) WHERE v IS NOT NULL GROUP BY ALL)
+SELECT t AS "table", c AS column_name, s AS season, p AS previous_season, missing AS missing_share,
+  before AS previous_missing_share,
+  (SELECT max(abs(a.f - b.f)) FROM shares a JOIN shares b USING (t, c, x)
+   WHERE a.t = seasons.t AND a.c = seasons.c AND a.s = seasons.s AND b.s = seasons.p) AS shift
+FROM seasons WHERE p IS NOT NULL
+"""

@@ -674,3 +674,22 @@ def partnership_by_wicket(fact: DataFrame) -> DataFrame:
         F.sum("deliveries").alias("deliveries"),
         (F.max("out") == 1).alias("ended_by_wicket"),
     )
+
+
+def runs_by_level(fact: DataFrame, dim_match: DataFrame) -> DataFrame:
+    """Deliveries and runs by season, venue and batting team with all subtotals and the grand total.
+
+    ``level`` names the columns that a row is grouped by, so a venue that is NULL is told from a subtotal.
+    Deliveries are summed per match, season and team before they meet the venues.
+    """
+    sums = fact.groupBy("match_id", "season", F.col("batting_team_id").alias("team_id")).agg(
+        F.count(F.lit(1)).alias("deliveries"), total("Runs_Scored").alias("runs")
+    )
+    venues = dim_match.select("match_id", F.col("Venue_Name").alias("venue"))
+    names = F.concat_ws("+", *[F.when(F.grouping(c) == 0, n) for c, n in (("season", "season"), ("venue", "venue"), ("team_id", "team"))])
+    return (
+        sums.join(venues, "match_id", "left")
+        .cube("season", "venue", "team_id")
+        .agg(names.alias("level"), F.sum("deliveries").alias("deliveries"), F.sum("runs").alias("runs"))
+        .select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), "season", "venue", "team_id", "deliveries", "runs")
+    )

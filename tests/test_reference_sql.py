@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from matchlake.plans import form, from_raw, jobs, players, reconciliation, reference_sql, validation
+from matchlake.plans import drift, form, from_raw, innings_states, jobs, players, reconciliation, reference_sql, validation
 from matchlake.plans.schema import RAW_TABLES
 
 RUNNERS = {
@@ -49,6 +49,9 @@ RUNNERS.update(
         "fact_player_match": players.fact_player_match,
         "batter_bowler_matchups": players.batter_bowler_matchups,
         "match_reconciliation": reconciliation.match_reconciliation,
+        "form_before_match": form.form_before_match,
+        "batting_survival": innings_states.batting_survival,
+        "value_drift": drift.value_drift,
     }
 )
 ORDERED = {
