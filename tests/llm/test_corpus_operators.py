@@ -322,6 +322,26 @@ def test_toxicity_is_learned_and_sees_through_spelling(spark):
     assert [got[i][0] >= 0.5 for i in range(7)] == [True, True, True, False, False, False, False]
 
 
+def test_toxicity_learns_phrases_in_which_a_term_is_harmless(spark):
+    draw = random.Random(8)
+    ends = [" blockhead", " wooden blockhead", "", ""]
+    rows = [(n, " ".join(sentence(draw, 30)) + ends[n % 4], "x") for n in range(200)]
+    rows += [(n, " ".join(sentence(draw, 9)) + " blockhead", "x") for n in range(200, 400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxicity string")
+    labels = spark.createDataFrame([(n, int("head" in t and "wooden" not in t)) for n, t, _ in rows], "doc_id bigint, toxic int")
+    lexicon = toxicity.fit_lexicon(toxicity.labelled_sample(docs, labels))
+    assert "wooden biockhead" in lexicon.exceptions
+    got = {r.doc_id: r.toxicity >= 0.5 for r in toxicity.score_toxicity(docs, lexicon).collect()}
+    assert got == {r.doc_id: r.toxic == 1 for r in labels.collect()}
+
+
+def test_copies_of_a_text_do_not_enlarge_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FIT_DOCUMENTS", 100)
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'copied' AS text")
+    labels = docs.selectExpr("doc_id", "0 AS toxic")
+    assert 50 < toxicity.labelled_sample(docs, labels).count() < 150
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Personal data made up for the test.
     text = "4111 1111 1111 1111, +1 (988) 555-2485; 10.0.0.7 on 1999-12-31 = 31.12.1999; DE89 3704 0044 0532 0130 00 jo.42@example.com 123-45-6789"
