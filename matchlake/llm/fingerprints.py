@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.words import mix
@@ -26,6 +26,7 @@ SLOTS = 128  # anchors kept
 POSITION_UNIT = 16  # bytes told apart by a kept position
 POSITIONS = 1 << 16  # units after which kept positions start again
 DRIFT = 8  # units by which the distances of neighbouring common anchors may differ
+BLOCK_BYTES, MOST_BLOCKS = 16_000_000, 10_000  # of neighbouring documents that one task compares
 NEIGHBOURS = 2  # common anchors on each side, one of which must have the same distance
 
 
@@ -82,29 +83,32 @@ def likeness(a: str, b: str) -> float:
 def _with_next(docs: DataFrame) -> DataFrame:
     """Each document in a block of neighbours by id, and the next block's first one as a guest.
 
-    The partitions are sorted, so that within a block each document is followed by the next.
+    Every block is a partition, sorted so that each document is followed by the next. Blocks hold about
+    ``BLOCK_BYTES`` of text; beyond ``MOST_BLOCKS`` they grow, which costs no memory, as they are read in a stream.
     """
-    spark = docs.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    cuts = sorted(set(docs.select("doc_id").approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts))) if parts > 1 else []
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = min(max(size // BLOCK_BYTES, 1), MOST_BLOCKS)
+    quantiles = docs.select("doc_id").approxQuantile("doc_id", [i / count for i in range(1, count)], 0.1 / count) if count > 1 else []
+    cuts = np.unique(np.array(quantiles, dtype=np.int64))
 
-    def block(doc_id: str) -> Column:
-        return F.size(F.filter(F.lit([int(c) for c in cuts]) if cuts else F.array().cast("array<bigint>"), lambda c: c <= F.col(doc_id)))
+    @F.arrow_udf("int")
+    def block(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(cuts, ids.to_numpy(zero_copy_only=False), side="right").astype(np.int32))
 
     # One row per block comes here; the last block's guest is the first document of all.
-    heads = docs.groupBy(block("doc_id").alias("block")).agg(F.min("doc_id").alias("doc_id")).orderBy("block").collect()
-    guests = spark.createDataFrame(
+    heads = docs.select("doc_id", block("doc_id").alias("block")).groupBy("block").agg(F.min("doc_id").alias("doc_id")).orderBy("block").collect()
+    guests = docs.sparkSession.createDataFrame(
         [(h.doc_id, heads[i - 1].block) for i, h in enumerate(heads)], "doc_id bigint, guest_of int"
     )
+    places = F.array_compact(F.array(
+        F.struct(F.col("own").alias("block"), F.lit(False).alias("guest")),
+        F.when(F.col("guest_of").isNotNull(), F.struct(F.col("guest_of").alias("block"), F.lit(True).alias("guest"))),
+    ))
     return (
         docs.join(F.broadcast(guests), "doc_id", "left")
         .select("doc_id", "text", block("doc_id").alias("own"), "guest_of")
-        .select("doc_id", "text", F.explode(F.array_compact(F.array(
-            F.struct(F.col("own").alias("block"), F.lit(False).alias("guest")),
-            F.when(F.col("guest_of").isNotNull(), F.struct(F.col("guest_of").alias("block"), F.lit(True).alias("guest"))),
-        ))).alias("at"))
-        .select("at.block", "at.guest", "doc_id", "text")
-        .repartition(parts, "block")
+        .select(F.inline(places), "doc_id", "text")
+        .repartitionById(len(cuts) + 1, F.col("block"))
         .sortWithinPartitions("block", "guest", "doc_id")
     )
 

@@ -30,7 +30,7 @@ from matchlake.llm.words import Words, mix, split_words
 
 CONTEXTS = 512
 FREQUENT_SHARE = 1000  # a word with one token in this many is frequent
-SECTION_TOKENS = 3_000_000  # training tokens whose words one task models
+SECTION_TOKENS = 1_000_000  # training tokens whose words one task models
 SWEEPS, SAMPLES = 4, 3  # of Gibbs sampling; the last ones are averaged
 STRENGTH = 5.0
 SECTION_PRIOR = 50.0  # weight of a section's overall share in each context
@@ -272,7 +272,7 @@ def _rows(frequent: np.ndarray, word: np.ndarray) -> np.ndarray:
 def _by_document(ids: np.ndarray, n_known: np.ndarray, base: np.ndarray, score: np.ndarray) -> pd.DataFrame:
     """Sums of each document's values."""
     found, at = np.unique(ids, return_inverse=True)
-    known = np.bincount(at, n_known, len(found)).astype(np.int64)
+    known = np.bincount(at, n_known, len(found)).astype(np.int32)
     return pd.DataFrame({"doc_id": found, "n_known": known, "base": np.bincount(at, base), "score": np.bincount(at, score)})
 
 
@@ -361,7 +361,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         known[rare], base[rare], score[rare] = _score_rare(corpus, word, first, train, seed)
         part = _by_document(ids, n_known=known, base=base, score=score)
         shelf = (mix(part["doc_id"].to_numpy(np.int64).view(np.uint64)) % np.uint64(corpus.sections)).astype(np.int64)
-        part = part.iloc[np.argsort(shelf, kind="stable")]
+        # Most parts of a document hold a few words, whose scores need no more digits on the way.
+        part = part.iloc[np.argsort(shelf, kind="stable")].astype({"base": np.float32, "score": np.float32})
         found, starts = np.unique(np.sort(shelf), return_index=True)
         return pd.DataFrame({"shelf": found} | {c: np.split(part[c].to_numpy(), starts[1:]) for c in part})
 
@@ -373,7 +374,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     dealt = docs.mapInArrow(deal, "section bigint, ids array<bigint>, words array<bigint>, firsts array<bigint>")
     # Each section knows a part of most documents. The parts travel as lists, one for each shelf of documents.
     shelves = dealt.groupBy("section").applyInPandas(
-        score_section, "shelf bigint, doc_id array<bigint>, n_known array<bigint>, base array<double>, score array<double>"
+        score_section, "shelf bigint, doc_id array<bigint>, n_known array<int>, base array<float>, score array<float>"
     )
     rest = shelves.groupBy("shelf").applyInPandas(add_sections, "doc_id bigint, n_known bigint, base double, score double")
     nothing = F.lit(None)

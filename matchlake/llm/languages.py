@@ -3,12 +3,13 @@
 Each language is a distribution over hashed character trigrams, learned from labelled texts. A
 document is a mixture: expectation-maximisation estimates how much of it each language wrote,
 word by word, and the number of languages is the one whose likelihood, less a penalty for each
-language, is best.
+language, is best. How well the languages explain a text at all is told by comparing them with a
+background in which all trigrams are equally likely.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ from matchlake.llm.words import Words, split_words
 BUCKETS = 1 << 14  # hashed trigrams told apart
 STEPS = 8  # of expectation-maximisation
 PENALTY = 3.0  # of each further language, times the logarithm of the word count
+DOUBT = 20.0  # a text is gibberish if chance explains it better by a factor of e to this
 UNKNOWN = "und"
 _LETTER = r"\p{L}"
 
@@ -97,8 +99,12 @@ def _mixture(likelihood: np.ndarray, texts: np.ndarray, starts: np.ndarray, allo
     return shares, np.add.reduceat(np.log(np.einsum("wl,wl->w", shares[texts], likelihood)), starts)
 
 
-def language_shares(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of the languages in each text with words, and how sure the largest one is."""
+def language_shares(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text with words the languages' shares, how sure the largest one is, and the fit.
+
+    The fit is the gain in log-likelihood over the background. Words with digits
+    are left out of it, as numbers, addresses and keys belong to no language; without other words it is 0.
+    """
     grams, begins = trigrams(words)
     by_word = np.add.reduceat(model.scores[grams], begins[:-1], axis=0)
     counts = np.diff(words.bounds)
@@ -119,53 +125,62 @@ def language_shares(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.
     alone = np.add.reduceat(np.log(likelihood), starts, axis=0)
     certain = np.exp(alone - alone.max(axis=1, keepdims=True))
     sure = best.max(axis=1) * np.take_along_axis(certain / certain.sum(axis=1, keepdims=True), best.argmax(axis=1)[:, None], 1)[:, 0]
-    return best, np.maximum(sure, best.max(axis=1) / len(model.languages))
+    digits = np.concatenate(([0], np.cumsum((words.data >= 48) & (words.data <= 57))))
+    plain = digits[words.ends] == digits[words.starts]
+    gain = (by_word.max(axis=1) + np.diff(begins) * np.log(BUCKETS)) * plain
+    return best, np.maximum(sure, best.max(axis=1) / len(model.languages)), np.add.reduceat(gain, starts)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``languages``, ``lang_pred`` and ``lang_score`` added.
+    """``docs`` with ``languages``, ``lang_pred``, ``lang_score`` and ``lang_fit``, which replace columns of those names.
 
     ``languages`` maps each language found to its share of the words, ``lang_pred`` is the one
     with the largest share (ties: first by name) and ``lang_score`` how sure that is, from 0 to
-    1. A text that is NULL or has no letter gets no languages, ``und`` and 0; so does every text
-    if there was nothing to learn from.
+    1. ``lang_fit`` is the logarithm of how much better the languages explain the text than chance does. A text that is
+    NULL or has no letter gets no languages, ``und`` and 0; so does every text if there was nothing
+    to learn from.
     """
 
-    @F.arrow_udf("struct<languages map<string, double>, lang_pred string, lang_score double>")
+    @F.arrow_udf("struct<languages map<string, double>, lang_pred string, lang_score double, lang_fit double>")
     def identify(texts: pa.Array) -> pa.Array:
-        found: list[tuple[dict[str, float], str, float]] = [({}, UNKNOWN, 0.0)] * len(texts)
+        found: list[tuple[dict[str, float], str, float, float]] = [({}, UNKNOWN, 0.0, 0.0)] * len(texts)
         if model.languages:
             lettered = pc.if_else(pc.match_substring_regex(texts, _LETTER), texts, None)
             for words in split_words(lettered, lower=False):
                 full = np.flatnonzero(np.diff(words.bounds))
                 if len(full):
-                    shares, sure = language_shares(words, model)
-                    for i, row, score in zip(full, shares.tolist(), sure.tolist()):
+                    shares, sure, fits = language_shares(words, model)
+                    for i, row, score, fit in zip(full, shares.tolist(), sure.tolist(), fits.tolist()):
                         some = {name: s for name, s in zip(model.languages, row) if s > 0}
-                        found[words.first + i] = (some, max(some, key=some.get), min(score, 1.0))
+                        found[words.first + i] = (some, max(some, key=some.get), min(score, 1.0), fit)
         return pa.StructArray.from_arrays(
             [
                 pa.array([list(f[0].items()) for f in found], pa.map_(pa.string(), pa.float64())),
                 pa.array([f[1] for f in found], pa.string()),
                 pa.array([f[2] for f in found], pa.float64()),
+                pa.array([f[3] for f in found], pa.float64()),
             ],
-            names=["languages", "lang_pred", "lang_score"],
+            names=columns,
         )
 
-    columns = ["languages", "lang_pred", "lang_score"]
+    columns = ["languages", "lang_pred", "lang_score", "lang_fit"]
     done = docs.withColumn("_found", identify("text"))
     return done.withColumns({c: F.col(f"_found.{c}") for c in columns}).drop("_found")
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents in which a language is found, with all columns of ``docs``.
+def keep_identified(docs: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
+    """The documents written in a known language, with all columns of ``docs``.
 
-    Without any labelled text to learn from, these are all whose text has a letter.
+    Texts without a letter go, and so do those that chance clearly explains better than any language. With
+    ``wanted``, so do those whose main language is another. Without any labelled text to learn from,
+    all texts with a letter stay.
     """
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
-    return identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    found = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model)
+    kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_fit") >= -DOUBT))
+    return (kept if wanted is None else kept.where(F.col("lang_pred").isin(list(wanted)))).select("doc.*")
 
 
 def language_report(spark: SparkSession, sf_dir: str) -> DataFrame:

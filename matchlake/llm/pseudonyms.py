@@ -1,7 +1,7 @@
 """Personal data replaced by pseudonyms of the same format.
 
-Card and phone numbers, bank accounts, social security numbers, network addresses, dates and
-e-mail addresses are checked for validity and then permuted among the valid values of their
+Card and phone numbers, bank accounts, social security numbers, network addresses, dates, e-mail
+addresses and values named as secrets are checked for validity and then permuted among the valid values of their
 format with a keyed Feistel network. Equal values get equal pseudonyms in every document, so
 links between documents stay; different values stay different.
 """
@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import ipaddress
 import re
+import secrets
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -23,21 +25,42 @@ _FIRST_DAY = datetime.date(1900, 1, 1)
 _DAYS = (datetime.date(2100, 1, 1) - _FIRST_DAY).days
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
+# Month names in English, German, French and Spanish.
+MONTHS = {
+    "en": "January February March April May June July August September October November December".split(),
+    "de": "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split(),
+    "fr": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split(),
+    "es": "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split(),
+}
+# Country codes of one and of two digits; all others have three.
+SHORT_CODES = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
+
 # Alternatives are tried in this order at each place that starts with a digit, + or (.
 _NUMBERS = re.compile(
     r"(?<![\w@.+-])(?:"
-    r"(?P<iso>\d{4}-\d{2}-\d{2})"
+    r"(?P<iso>\d{4}(?P<dash>[-/])\d{2}(?P=dash)\d{2})"
     r"|(?P<date>\d{1,2}(?P<mark>[./])\d{1,2}(?P=mark)\d{4})"
     r"|(?P<address>\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})"
     r"|(?P<social>\d{3}-\d{2}-\d{4})"
     r"|(?P<card>\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4})"
+    r"|(?P<abroad>\+\d{1,4}(?:[ .-]?\(?\d{1,9}\)?){1,6})"
     r")(?![\w@]|[.-]\w)"
 )
+_MONTH = "|".join(sorted({m for names in MONTHS.values() for m in names}, key=len, reverse=True))
+_WRITTEN_DATES = re.compile(
+    rf"(?<!\w)(?:(?P<day>\d{{1,2}})(?P<a>\.? (?:de )?)(?P<month>{_MONTH})(?P<b>,? (?:de )?)(?P<year>\d{{4}})"
+    rf"|(?P<month2>{_MONTH}) (?P<day2>\d{{1,2}}), (?P<year2>\d{{4}}))(?!\w)",
+    re.IGNORECASE,
+)
+_LONG_ADDRESSES = re.compile(r"(?<![\w:.])(?=(?:[0-9a-f]*:){3})[0-9a-f:]{6,39}(?![\w:.]\w|\w)", re.IGNORECASE)
+_SECRETS = re.compile(
+    r"(?<![A-Za-z0-9])((?:token|password|passwd|secret|api[_-]?key)[\"']?\s*[=:]\s*[\"']?)([A-Za-z0-9+/_=-]{6,})", re.IGNORECASE
+)
 _ACCOUNTS = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 _EMAILS = re.compile(r"(?<![\w.+%-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-NUMBER_KINDS = ("iso", "date", "address", "social", "card", "phone")
-KINDS = (*NUMBER_KINDS, "account", "email")
+NUMBER_KINDS = ("iso", "date", "address", "social", "card", "phone", "abroad")
+KINDS = (*NUMBER_KINDS, "account", "email", "long_address", "secret")
 
 
 def permute(value: int, size: int, key: bytes, valid: Callable[[int], bool] = lambda _: True) -> int:
@@ -92,8 +115,19 @@ class Pseudonymiser:
         return _FIRST_DAY + datetime.timedelta(permute(at, _DAYS, self.keys["date"])) if 0 <= at < _DAYS else None
 
     def iso(self, text: str) -> str | None:
-        day = self._day(*text.split("-"))
-        return day and day.isoformat()
+        day = self._day(text[:4], text[5:7], text[8:])
+        return day and day.isoformat().replace("-", text[4])
+
+    def written_date(self, m: re.Match) -> str | None:
+        """The new month is named in the language of the old one; where languages share a name, in the first."""
+        name = m["month"] or m["month2"]
+        names = next(names for names in MONTHS.values() if name.lower() in map(str.lower, names))
+        month = [n.lower() for n in names].index(name.lower()) + 1
+        if not (new := self._day(m["year"] or m["year2"], str(month), m["day"] or m["day2"])):
+            return None
+        word = names[new.month - 1]
+        word = word.upper() if name.isupper() else word.capitalize() if name[0].isupper() else word.lower()
+        return f"{new.day}{m['a']}{word}{m['b']}{new.year}" if m["month"] else f"{word} {new.day}, {new.year}"
 
     def date(self, text: str) -> str | None:
         """Day first, or month first where only that is a date."""
@@ -136,12 +170,38 @@ class Pseudonymiser:
             return n // 10**9 > 1 and n // 10**6 % 10 > 1
 
         digits = re.sub(r"\D", "", text)
+        if text[0] == "+" and digits[0] != "1":
+            return self.abroad(text)
         number = int(digits[-10:])
         if text.isdigit() and not coded(number):
             return None
         new = permute(number, 10**10, self.keys["phone"], lambda n: coded(n) == coded(number))
         return _refill(text, f"{digits[:-10]}{new:010}")
 
+    def abroad(self, text: str) -> str | None:
+        """A number of 8 to 15 digits with a country code, which stays."""
+        digits = re.sub(r"\D", "", text)
+        if not 8 <= len(digits) <= 15:
+            return None
+        code = len(m[0]) if (m := SHORT_CODES.match(digits)) else 3
+        width = len(digits) - code
+        return _refill(text, f"{digits[:code]}{permute(int(digits[code:]), 10**width, self.keys['abroad']):0{width}}")
+
+    def long_address(self, text: str) -> str | None:
+        """A network address of 128 bits, in its shortest form."""
+        try:
+            known = ipaddress.IPv6Address(text)
+        except ValueError:
+            return None
+        return str(ipaddress.IPv6Address(permute(int(known), 1 << 128, self.keys["long_address"])))
+
+    def secret(self, text: str) -> str:
+        """Hexadecimal values stay so; otherwise letters stay letters of their case and digits stay digits."""
+        if re.fullmatch("[0-9a-f]+", text):
+            return f"{permute(int(text, 16), 16 ** len(text), self.keys['secret']):0{len(text)}x}"
+        new = self._characters(text.lower(), "secret")
+        return "".join(c.upper() if old.isupper() else c for c, old in zip(new, text))
+
     def account(self, text: str) -> str | None:
         """Country and the kind of each character stay; the check digits are worked out anew."""
         plain = text.replace(" ", "")
@@ -195,7 +255,23 @@ class Pseudonymiser:
         def number(m: re.Match) -> str:
             return put(next(k for k in NUMBER_KINDS if m[k] is not None), m[0])
 
+        def written(m: re.Match) -> str:
+            nonlocal found
+            new = self.written_date(m)
+            found += new is not None
+            return m[0] if new is None else new
+
+        # Secrets are set aside, so that parts of them are not taken for other values.
+        pieces = _SECRETS.split(text)
+        if len(pieces) > 1:
+            plain, names, values = pieces[::3], pieces[1::3], pieces[2::3]
+            parts = [self.replace(p) for p in plain]
+            new_text = parts[0][0] + "".join(n + self.secret(v) + p for n, v, (p, _) in zip(names, values, parts[1:]))
+            return new_text, len(values) + sum(n for _, n in parts)
         text = _NUMBERS.sub(number, text)
+        text = _WRITTEN_DATES.sub(written, text)
+        if text.count(":") > 2:
+            text = _LONG_ADDRESSES.sub(lambda m: put("long_address", m[0]), text)
         text, accounts = self._replace_accounts(text)
         found += accounts
         if "@" in text:
@@ -204,7 +280,7 @@ class Pseudonymiser:
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with the personal data in ``text`` replaced, and ``n_replaced`` added.
+    """``docs`` with the personal data in ``text`` replaced, and ``n_replaced``, which replaces a column of that name.
 
     All other columns and the order of characters outside the values stay. A NULL text stays
     NULL with 0 replacements. Values that fail their validity check are left as they are.
@@ -223,8 +299,14 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret key from the session's settings; set one, or pseudonyms can be undone."""
-    return spark.conf.get(KEY_SETTING, "matchlake")
+    """The secret key from the session's settings.
+
+    Without one the session gets a random key. Pseudonyms are then the same throughout the session, but
+    not in the next one; set a key of your own to link documents over several runs.
+    """
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def pseudonym_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ CHUNK_CHARS = 8_000
 RECORDS_PER_FILE = 2_000  # keeps each archive small enough to be read by one task
 ARCHIVE_DATE = "2000-01-01T00:00:00Z"  # for pages without a crawl date
 _END = "\r\n\r\n"
+_NEXT = b"\r\n\r\nWARC/"  # between one record and the next
+BROKEN = "broken"  # type of records that can't be read
 _READ_BYTES = 1 << 20
 
 _RECORDS = (
@@ -129,8 +131,15 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         )
 
 
+def _number(text: str | None) -> int | None:
+    return int(text) if text and text.isascii() and text.isdigit() else None
+
+
 def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (lower-case names) and content of each record of a gzipped or plain archive."""
+    """Headers (lower-case names) and content of each record of a gzipped or plain archive.
+
+    A record whose length is no number gets the type ``broken`` and no content; reading goes on at the next one.
+    """
     pending, data, end = b"", memoryview(content), False
     zipped = content[:2] == b"\x1f\x8b"
     inflater = zlib.decompressobj(31) if zipped else None
@@ -153,7 +162,14 @@ def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             return
         lines = pending[:at].decode("utf-8", "replace").split("\r\n")
         headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
-        end = at + 4 + int(headers.get("content-length", 0))
+        length = _number(headers.get("content-length", "0"))
+        if length is None:
+            while (next_one := pending.find(_NEXT, at)) < 0 and len(data):
+                pending += more()
+            yield headers | {"warc-type": BROKEN}, b""
+            pending = pending[next_one + 4 :] if next_one >= 0 else b""
+            continue
+        end = at + 4 + length
         parts, have = [pending], len(pending)
         while have < end + 4 and len(data):
             parts.append(more())
@@ -173,7 +189,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in batch.column(0):
             rows, size = [], 0
             for headers, content in parse_records(file.as_buffer().to_pybytes()):
-                numbers = [int(v) if (v := headers.get(f"warc-segment-{n}")) else None for n in ("number", "total-length")]
+                numbers = [_number(headers.get(f"warc-segment-{n}")) for n in ("number", "total-length")]
                 rows.append([*(headers.get(n) for n in names), *numbers, content])
                 size += len(content)
                 if size > 8 * _READ_BYTES:
@@ -201,7 +217,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns ``(record_id, record_type, target_uri, payload_digest, refers_to, payload)``.
     ``payload`` is NULL where a segment is missing or repeated, the total length is wrong or
-    the framing is broken.
+    the framing is broken. Records that can't be read have the ``record_type`` ``broken``.
     """
     files = spark.read.format("binaryFile").load(folder).select("content")
     records = files.mapInArrow(_parse, _RECORDS)

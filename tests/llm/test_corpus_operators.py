@@ -267,6 +267,18 @@ def test_languages_of_plain_and_mixed_texts(spark):
     assert all(0 <= g[1] <= 1 for g in got.values())
 
 
+def test_gibberish_and_unwanted_languages_go(spark):
+    draw = random.Random(4)
+    rows = [(i, " ".join(sentence(draw, 60, letters)), lang) for i, (letters, lang) in enumerate([("abcde", "aa"), ("vwxyz", "zz")] * 20)]
+    # Keys and addresses made up for the test.
+    rows += [(100, "Qhj kqxj jqkh hxqj kjxh " * 9, None), (101, "token=8f3a9c0e77bd1f jo.42@mail6.example.com abc dea", None), (102, "12 !", "aa")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = languages.keep_identified(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(40), 101]
+    assert sorted(r.doc_id for r in languages.keep_identified(docs, {"aa"}).collect()) == [*range(0, 40, 2), 101]
+
+
 def test_small_parts_and_all_languages_of_a_text_are_found(spark):
     draw = random.Random(9)
     letters = {"aa": "abcde", "ff": "fghij", "kk": "klmno", "zz": "vwxyz"}
@@ -312,6 +324,13 @@ def test_fingerprints_stay_alike_when_passages_move_the_rest():
         assert fingerprints.likeness(*map(fingerprints.fingerprint, (other, one))) > 0.85
 
 
+def test_broken_records_do_not_stop_the_reader():
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: %s\r\n\r\n%s\r\n\r\n"
+    archive = record % (b"2", b"ab") + record % (b"x", b"lost") + record % (b"", b"") + record % (b"3", b"cde")
+    found = [(h["warc-type"], content) for h, content in warc.parse_records(archive)]
+    assert found == [("response", b"ab"), ("broken", b""), ("broken", b""), ("response", b"cde")]
+
+
 def test_toxicity_is_learned_and_sees_through_spelling(spark):
     draw = random.Random(6)
     rows = [(" ".join(sentence(draw, 30)) + (" blockhead" if n % 4 == 0 else ""), int(n % 4 == 0)) for n in range(80)]
@@ -359,6 +378,40 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sorted(pseudonyms.permute(i, 1000, b"k") for i in range(1000)) == list(range(1000))
 
 
+@pytest.mark.parametrize(
+    # Personal data and secrets made up for the test.
+    ("text", "form"),
+    [
+        ("+44 20 7946 0958", r"\+44 \d\d \d{4} \d{4}"),
+        ("+442079460958", r"\+44\d{10}"),
+        ("+352 621 123 456", r"\+352 \d{3} \d{3} \d{3}"),
+        ("12 March 1987", r"\d{1,2} [A-Z][a-z]+ (19|20)\d\d"),
+        ("March 12, 1987", r"[A-Z][a-z]+ \d{1,2}, (19|20)\d\d"),
+        ("12. März 1987", r"\d{1,2}\. \w+ (19|20)\d\d"),
+        ("12 de marzo de 1987", r"\d{1,2} de [a-z]+ de (19|20)\d\d"),
+        ("1987/03/12", r"(19|20)\d\d/\d\d/\d\d"),
+        ("2001:db8::8a2e:370:7334", r"[0-9a-f:]+"),
+        ('token = "24be64439e3e49c0"', r'token = "[0-9a-f]{16}"'),
+        ("password: Hunter2-xY", r"password: [A-Z][a-z]{5}\d-[a-z][A-Z]"),
+    ],
+)
+def test_other_formats_are_replaced_in_kind(text, form):
+    tool = pseudonyms.Pseudonymiser("secret")
+    new, found = tool.replace(text)
+    assert found == 1 and new != text and re.fullmatch(form, new)
+    assert tool.replace(f"a {text} b {text}, c") == (f"a {new} b {new}, c", 2)
+
+
+def test_spellings_of_a_value_are_linked():
+    tool = pseudonyms.Pseudonymiser("secret")
+    digits = [re.sub(r"\D", "", tool.replace(t)[0]) for t in ("+44 20 7946 0958", "+442079460958")]
+    assert digits[0] == digits[1]
+    day = datetime.datetime.strptime(tool.replace("12 March 1987")[0], "%d %B %Y").date()
+    assert tool.replace("1987-03-12")[0] == day.isoformat() and tool.replace("1987/03/12")[0] == f"{day:%Y/%m/%d}"
+    for plain in ("at 12:30:45", "std::vector", "31 May 12", "a:b:c:d", "+12 apples", "Marching 12, 1987"):
+        assert tool.replace(plain) == (plain, 0)
+
+
 @pytest.mark.parametrize("around", ["{} EUR", "{} PAID IN FULL", "AB12 {} 1", "{0} {0}", "ES00 1111 2222 {}", "{}"])
 def test_account_numbers_are_found_among_upper_case_words(around):
     # A sample number, not a real account.
