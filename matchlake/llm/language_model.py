@@ -31,6 +31,7 @@ from matchlake.llm.words import Words, mix, split_words
 CONTEXTS = 512
 FREQUENT_SHARE = 1000  # a word with one token in this many is frequent
 SECTION_TOKENS = 1_000_000  # training tokens whose words one task models
+DEALT_TOKENS = 1_000_000  # tokens that a task deals to the sections at a time
 SWEEPS, SAMPLES = 4, 3  # of Gibbs sampling; the last ones are averaged
 STRENGTH = 5.0
 SECTION_PRIOR = 50.0  # weight of a section's overall share in each context
@@ -214,6 +215,19 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
             yield ids[words.first + text], held[words.first + text], word, before, context
 
 
+def _joined(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same tokens in longer arrays, so that each section gets fewer and longer lists of them."""
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size >= DEALT_TOKENS:
+            yield tuple(map(np.concatenate, zip(*waiting)))
+            waiting, size = [], 0
+    if waiting:
+        yield tuple(map(np.concatenate, zip(*waiting)))
+
+
 def _table(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
 
@@ -335,7 +349,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             )
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, held, word, before, context in _batches(batches):
+        for ids, held, word, before, context in _joined(_batches(batches)):
             rare = _rows(corpus.frequent, word) == len(corpus.frequent)
             rest = rare | (_rows(corpus.frequent, before) == len(corpus.frequent))
             # The low bits of the word before make room for its context and whether the text is held out.
