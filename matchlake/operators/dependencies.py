@@ -11,13 +11,14 @@ already decides. Two prunings keep it short:
 
 from __future__ import annotations
 
+import json
 from itertools import combinations, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 20_000  # of each of the two samples; affects only the running time
+SAMPLE_ROWS = 5_000  # of each of the two samples; affects only the running time
 CANDIDATES_AT_ONCE = 2_000
 
 Candidate = tuple[tuple[int, ...], int]  # the deciding columns and the decided one, by position
@@ -32,12 +33,18 @@ def _hashed(df: DataFrame) -> DataFrame:
     return df.select(hashes().alias("v"), hashes(F.lit(1)).alias("w"))
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Each row is checked for many candidates, so the few large pieces of a small table are spread out."""
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
+
+
 def _sample(rows: DataFrame, width: int) -> np.ndarray:
     """Rows that lie together, which often agree, and rows from everywhere; values as codes, NULL as -1."""
     together = rows.select("v").limit(SAMPLE_ROWS)
     spread = rows.select("v").orderBy(F.xxhash64("v")).limit(SAMPLE_ROWS)
     found = [r["v"] for r in together.unionAll(spread).collect()]
-    codes = np.full((len(found), width), -1, dtype=np.int64)
+    codes = np.full((len(found), width), -1, dtype=np.int32)
     for i in range(width):
         known = np.array([r[i] is not None for r in found], dtype=bool)
         values = np.array([r[i] for r in found if r[i] is not None], dtype=np.int64)
@@ -46,31 +53,27 @@ def _sample(rows: DataFrame, width: int) -> np.ndarray:
 
 
 def _contradicted(sample: np.ndarray, columns: tuple[int, ...]) -> np.ndarray:
-    """For each column, whether two sampled rows agree in ``columns`` and differ in it."""
+    """For each column, whether neighbours among the sorted rows agree in ``columns`` and differ in it."""
     rows = sample[(sample[:, list(columns)] >= 0).all(axis=1)]
     if not len(rows):
         return np.zeros(sample.shape[1], dtype=bool)
     group = np.zeros(len(rows), dtype=np.int64)
-    for c in columns:
-        group = np.unique(group * (rows[:, c].max() + 1) + rows[:, c], return_inverse=True)[1]
-    order = np.argsort(group, kind="stable")
-    starts = np.flatnonzero(np.diff(group[order], prepend=-1))
-    rows = rows[order]
-    highest = np.maximum.reduceat(rows, starts)
-    lowest = np.minimum.reduceat(np.where(rows < 0, np.iinfo(np.int64).max, rows), starts)
-    return (lowest < highest).any(axis=0)
+    for n, c in enumerate(columns):
+        if n > 1:
+            group = np.unique(group, return_inverse=True)[1]  # keeps the numbers small
+        group = group * (int(rows[:, c].max()) + 1) + rows[:, c]
+    order = np.argsort(group)
+    agree = np.flatnonzero(np.diff(group[order]) == 0)
+    one, other = rows[order[agree]], rows[order[agree + 1]]
+    return ((one != other) & (one >= 0) & (other >= 0)).any(axis=0)
 
 
 def _hold(rows: DataFrame, candidates: list[Candidate]) -> set[Candidate]:
     """The candidates that no two rows of the table contradict."""
     refuted: set[int] = set()
     for first in range(0, len(candidates), CANDIDATES_AT_ONCE):
-        tried = F.array(
-            *[
-                F.struct(F.lit(n).alias("n"), F.array(*map(F.lit, by)).cast("array<int>").alias("by"), F.lit(of).alias("of"))
-                for n, (by, of) in enumerate(candidates[first : first + CANDIDATES_AT_ONCE], first)
-            ]
-        )
+        tried = [{"n": n, "by": by, "of": of} for n, (by, of) in enumerate(candidates[first : first + CANDIDATES_AT_ONCE], first)]
+        tried = F.from_json(F.lit(json.dumps(tried)), "array<struct<n:int,by:array<int>,of:int>>")
 
         def key(values: str, c: Column) -> Column:
             return F.transform(c["by"], lambda i: F.col(values)[i])
@@ -126,6 +129,7 @@ def column_dependencies(df: DataFrame, max_columns: int = 2) -> list[tuple[list[
     width = len(df.columns)
     rows = _hashed(df)
     sample = _sample(rows, width)
+    rows = _spread(rows)
     decided: set[Candidate] = set()
     groups = [[c] for c in range(width)]
     for size in range(max_columns + 1):
