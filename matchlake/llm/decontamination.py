@@ -3,8 +3,8 @@
 The benchmark's windows of consecutive words become a hash set that is sent to every task,
 and so do the blocks of half a window inside them. Documents are scanned once. Whatever window
 occurs in a document spans one of its every-seventh-word blocks whole, so only these are
-looked up; around the few that are found, all windows are looked up, and the words of those
-in the set are marked. Everything runs as native expressions.
+looked up; around the few that are found, all windows are looked up. Each hit is then verified
+word by word (words are compared by their hashes), and the words of the true ones are marked. Everything runs as native expressions.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 WINDOW_WORDS = 13
 MIN_HIT_SHARE = 20  # contaminated: at least one word in this many is hit
-BROADCAST_WORDS = 2_000_000  # largest benchmark, in words, whose hash sets are sent to every task
+BROADCAST_WORDS = 1_000_000  # largest benchmark, in words, whose hash sets are sent to every task
 _NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -40,11 +40,12 @@ def _windows(hashes: Column, length: int) -> Column:
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """Each distinct window of the benchmark with the items that hold it."""
+    """Each distinct window of the benchmark with its words and the items that hold it."""
     size = F.size("words")
-    full = items.where(size >= WINDOW_WORDS).select("item_id", F.inline(_windows(F.col("words"), WINDOW_WORDS)))
-    short = items.where(size < WINDOW_WORDS).select("item_id", F.lit(1), size, F.xxhash64("words"))
-    return full.union(short).groupBy("window", "length").agg(F.collect_set("item_id").alias("items"))
+    full = items.where(size >= WINDOW_WORDS).select("item_id", "words", F.inline(_windows(F.col("words"), WINDOW_WORDS)))
+    short = items.where(size < WINDOW_WORDS).select("item_id", "words", F.lit(1), size, F.xxhash64("words"))
+    passage = F.slice("words", F.col("at"), F.col("length")).alias("passage")
+    return full.union(short).groupBy("window", "length", passage).agg(F.collect_set("item_id").alias("items"))
 
 
 def _blocks(hashes: Column, length: int) -> Column:
@@ -103,8 +104,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .where("known OR size IS NOT NULL")
     )
     hits = near.select(
-        "doc_id", "size", "start", F.inline_outer(F.concat(*[_windows(F.col("near"), n) for n in lengths]))
+        "doc_id", "size", "start", "near", F.inline_outer(F.concat(*[_windows(F.col("near"), n) for n in lengths]))
     ).join(windows, ["window", "length"], "left")
+    # Different passages may share a hash; only the one whose words are the document's counts.
+    true = F.slice("near", F.col("at"), F.col("length")) == F.col("passage")
+    hits = hits.withColumn("items", F.when(true, F.col("items")))
     at = F.when(F.col("items").isNotNull(), F.col("start") + F.col("at") - 1)
     covered = F.array_distinct(
         F.flatten(F.collect_set(F.sequence(at, at + F.col("length") - 1)))

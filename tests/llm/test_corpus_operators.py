@@ -151,6 +151,24 @@ def test_contamination_matches_brute_force(spark, docs, texts):
     assert kept == {i for i, w in want.items() if not w[3]}
 
 
+def test_passages_that_share_a_hash_are_told_apart(spark, monkeypatch):
+    windows = decontamination._windows
+
+    def colliding(hashes, length):
+        same = F.lit(0).cast("bigint") if length == decontamination.WINDOW_WORDS else None
+        return F.transform(
+            windows(hashes, length),
+            lambda w: F.struct(w["at"].alias("at"), w["length"].alias("length"), (w["window"] if same is None else same).alias("window")),
+        )
+
+    monkeypatch.setattr(decontamination, "_windows", colliding)
+    passage = "a b c d e f g h i j k l m"
+    texts = [(1, f"x {passage} y"), (2, passage.replace("m", "other") + " and more words")]
+    benchmark = spark.createDataFrame([(7, passage), (8, "n o p q r s t u v w x y z")], "item_id long, text string")
+    found = by_id(decontamination.find_contamination(spark.createDataFrame(texts, "doc_id long, text string"), benchmark), "hit_words", "items")
+    assert {i: (sorted(hit), items) for i, (hit, items) in found.items()} == {1: (list(range(2, 15)), ["7"]), 2: ([], [])}
+
+
 def test_decontamination_runs_no_python(docs):
     plan = decontamination.find_contamination(docs, docs.select(F.col("doc_id").alias("item_id"), "text"))
     assert not re.search("Python|Arrow|Pandas", plan._jdf.queryExecution().executedPlan().toString())
