@@ -20,7 +20,7 @@ reads of a long-running stream start from the newest snapshot.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,15 +87,16 @@ def write_changes(batch: DataFrame, batch_id: int, change_table: str) -> None:
 
 
 def latest_rows(
-    spark: SparkSession, change_table: str, keys: Sequence[str], snapshot_root: str | None = None
+    spark: SparkSession, change_table: str, keys: Sequence[str], snapshot_root: str | None = None, schema: str | None = None
 ) -> DataFrame:
     """Current value per key: the row written by the latest batch that updated it.
 
     With ``snapshot_root``, reading starts from the newest snapshot written by
     ``compact_changes`` and reads only the change partitions of later batches (pruned by
-    batch id), so the cost of a read stops growing with the age of the stream.
+    batch id), so the cost of a read stops growing with the age of the stream. A table that
+    may have no changes yet needs its ``schema``.
     """
-    changes = spark.read.parquet(change_table)
+    changes = (spark.read if schema is None else spark.read.schema(schema)).parquet(change_table)
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
     rows = changes
     if snapshot_root is not None and path_exists(spark, snapshot_root):
@@ -126,11 +127,11 @@ def compact_changes(spark: SparkSession, change_table: str, keys: Sequence[str],
     return upto
 
 
-def run_updates(totals: DataFrame, change_table: str, checkpoint: str) -> None:
-    """Write the rows that each micro-batch updates to the change table until the stream has caught up."""
+def run_batches(rows: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand each micro-batch and its id to ``take`` until the stream has caught up."""
     query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_changes(batch, batch_id, change_table))
+        rows.writeStream.outputMode("update")
+        .foreachBatch(take)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -138,6 +139,11 @@ def run_updates(totals: DataFrame, change_table: str, checkpoint: str) -> None:
     _run(query)
 
 
+def run_updates(totals: DataFrame, change_table: str, checkpoint: str) -> None:
+    """Write the rows that each micro-batch updates to the change table until the stream has caught up."""
+    run_batches(totals, lambda batch, batch_id: write_changes(batch, batch_id, change_table), checkpoint)
+
+
 def delivery_measures(raw: DataFrame) -> DataFrame:
     """The fact columns an innings total needs, straight from raw delivery rows."""
     return raw.select(
