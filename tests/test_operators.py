@@ -105,3 +105,16 @@ def test_union_all_by_name(spark):
     a = spark.createDataFrame([(1, "x")], "n int, s string")
     b = spark.createDataFrame([("y", 2)], "s string, n int")
     assert sorted(tuple(r) for r in union_all([a, b]).collect()) == [(1, "x"), (2, "y")]
+
+
+def test_csv_is_read_in_pieces_unless_text_runs_over_lines(spark, tmp_path):
+    texts = {"plain": 'a,b\n1,"x, ""y"""\n2,z\n', "broken": 'a,b\n1,"x\ny"\n2,z\n', "blank": "a\n  \nx\n", "returns": 'a,b\r\n1,x\r\n'}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    assert {n: tables.lines_are_rows(spark, str(tmp_path / f"{n}.csv")) for n in texts} == {
+        "plain": True, "broken": False, "blank": False, "returns": True,
+    }
+    large = tmp_path / "large.csv"
+    large.write_text("a,b\n" + "1,some text\n" * 1_000_000)
+    df = tables.read_csv(spark, str(large))
+    assert df.rdd.getNumPartitions() > 1 and df.count() == 1_000_000
