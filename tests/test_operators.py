@@ -118,3 +118,21 @@ def test_csv_is_read_in_pieces_unless_text_runs_over_lines(spark, tmp_path):
     large.write_text("a,b\n" + "1,some text\n" * 1_000_000)
     df = tables.read_csv(spark, str(large))
     assert df.rdd.getNumPartitions() > 1 and df.count() == 1_000_000
+
+
+def test_partitioned_write_keeps_files_open_instead_of_sorting(spark, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    before = spark.conf.get(setting)
+    df = spark.range(1000).selectExpr("id", "id % 50 AS season")  # more seasons than files held open
+    tables.write_table(df, str(tmp_path), "t", ["season"])
+    assert seen == [tables.OPEN_FILES] and spark.conf.get(setting) == before
+    stored = tables.read_table(spark, str(tmp_path), "t")
+    assert sorted((r["id"], r["season"]) for r in stored.collect()) == [(i, i % 50) for i in range(1000)]
