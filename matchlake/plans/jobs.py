@@ -29,6 +29,7 @@ from matchlake.sources.tables import (
     read_tables_present,
     require_written,
     row_counts,
+    write_partitioned,
     write_table,
     write_tables,
 )
@@ -242,7 +243,7 @@ def quarantine_split(raw: Mapping[str, DataFrame], silver_dir: str, quarantine_d
 
 def write_fact_store(fact: DataFrame, store: str) -> None:
     """Write the whole delivery fact as a store partitioned by season."""
-    fact.write.mode("overwrite").partitionBy("season").parquet(store)
+    write_partitioned(fact, store, ["season"])
 
 
 def season_reload(fact: DataFrame, store: str, season: int) -> DataFrame:
