@@ -3,101 +3,98 @@
 The search goes level by level, from no column to sets of a few, and drops whatever a smaller set
 already decides. Two prunings keep it short:
 
-* Candidates are first tried on a small sample. One contradiction there is a contradiction in the
-  table, so most never reach the full data; all that are left are checked on every row.
+* Candidates are first tried on samples. One contradiction there is a contradiction in the table, so
+  most never reach the full data; all that are left are checked on every row.
 * Columns that split the rows in the same way (a name and its id) are searched once, and what is found
   holds for all of them.
+
+The full check groups the table by each deciding set and reads only the columns in question. Groups are
+combined before the shuffle.
 """
 
 from __future__ import annotations
 
-import json
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-SAMPLE_ROWS = 5_000  # of each of the two samples; affects only the running time
-CANDIDATES_AT_ONCE = 2_000
+SAMPLE_ROWS = 5_000  # the samples affect only the running time
+LARGE_SAMPLE_ROWS = 100_000  # for what the small sample leaves
+CHECKS_AT_ONCE = 8
 
 Candidate = tuple[tuple[int, ...], int]  # the deciding columns and the decided one, by position
 
 
-def _hashed(df: DataFrame) -> DataFrame:
-    """Every row as two arrays of independent value hashes (NULL: NULL), in column order."""
-
-    def hashes(*seed: Column) -> Column:
-        return F.array(*[F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(*seed, F.col(f"`{c}`"))) for c in df.columns])
-
-    return df.select(hashes().alias("v"), hashes(F.lit(1)).alias("w"))
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    """Each row is checked for many candidates, so the few large pieces of a small table are spread out."""
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
+def _coded(df: DataFrame) -> DataFrame:
+    """Column ``i`` as it is (``k<i>``) and as a number that stands for its value (``v<i>``; NULL: NULL)."""
+    keys, values = [], []
+    for i, field in enumerate(df.schema.fields):
+        c = F.col(f"`{field.name}`")
+        code = c.cast("bigint") if isinstance(field.dataType, IntegralType) else F.when(c.isNotNull(), F.xxhash64(c))
+        keys.append(c.alias(f"k{i}"))
+        values.append(code.alias(f"v{i}"))
+    return df.select(*keys, *values)
+
+
+def _sample(rows: DataFrame) -> np.ndarray:
+    """The rows as one line of small codes for each column, NULL as -1."""
+    found = rows.toArrow().combine_chunks()
+    codes = [c.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() for c in found.columns]
+    return np.array(codes, dtype=np.int32).reshape(len(rows.columns), found.num_rows)
+
+
+def _samples(rows: DataFrame, width: int) -> list[np.ndarray]:
+    """A small sample and a larger one: rows that lie together, which often agree, and rows from everywhere."""
+    values = rows.select(*[f"v{i}" for i in range(width)])
+    spread = values.orderBy(F.xxhash64(*values.columns)).limit(SAMPLE_ROWS)
+    return [_sample(values.limit(SAMPLE_ROWS).unionAll(spread)), _sample(values.limit(LARGE_SAMPLE_ROWS))]
+
+
+def _uncontradicted(sample: np.ndarray, by: tuple[int, ...], of: Sequence[int]) -> list[int]:
+    """The columns in ``of`` in which neighbours among the sorted rows never differ if they agree in ``by``."""
+    known = np.flatnonzero((sample[list(by)] >= 0).all(axis=0))
+    if not len(known):
+        return list(of)
+    group = np.zeros(len(known), dtype=np.int64)
+    for c in by:
+        group = np.unique(group * (int(sample[c].max()) + 1) + sample[c][known], return_inverse=True)[1]
+    order = np.argsort(group, kind="stable")
+    agree = np.flatnonzero(np.diff(group[order]) == 0)
+    one, other = known[order[agree]], known[order[agree + 1]]
 
+    def differ(values: np.ndarray) -> bool:
+        a, b = values[one], values[other]
+        return bool(((a != b) & (a >= 0) & (b >= 0)).any())
 
-def _sample(rows: DataFrame, width: int) -> np.ndarray:
-    """Rows that lie together, which often agree, and rows from everywhere; values as codes, NULL as -1."""
-    together = rows.select("v").limit(SAMPLE_ROWS)
-    spread = rows.select("v").orderBy(F.xxhash64("v")).limit(SAMPLE_ROWS)
-    found = [r["v"] for r in together.unionAll(spread).collect()]
-    codes = np.full((len(found), width), -1, dtype=np.int32)
-    for i in range(width):
-        known = np.array([r[i] is not None for r in found], dtype=bool)
-        values = np.array([r[i] for r in found if r[i] is not None], dtype=np.int64)
-        codes[known, i] = np.unique(values, return_inverse=True)[1]
-    return codes
+    return [c for c in of if not differ(sample[c])]
 
 
-def _contradicted(sample: np.ndarray, columns: tuple[int, ...]) -> np.ndarray:
-    """For each column, whether neighbours among the sorted rows agree in ``columns`` and differ in it."""
-    rows = sample[(sample[:, list(columns)] >= 0).all(axis=1)]
-    if not len(rows):
-        return np.zeros(sample.shape[1], dtype=bool)
-    group = np.zeros(len(rows), dtype=np.int64)
-    for n, c in enumerate(columns):
-        if n > 1:
-            group = np.unique(group, return_inverse=True)[1]  # keeps the numbers small
-        group = group * (int(rows[:, c].max()) + 1) + rows[:, c]
-    order = np.argsort(group)
-    agree = np.flatnonzero(np.diff(group[order]) == 0)
-    one, other = rows[order[agree]], rows[order[agree + 1]]
-    return ((one != other) & (one >= 0) & (other >= 0)).any(axis=0)
+def _decided_by(rows: DataFrame, by: tuple[int, ...], of: Sequence[int]) -> list[int]:
+    """The columns in ``of`` in which no two rows of the table differ that agree in ``by``."""
+    known = rows
+    for c in by:
+        known = known.where(F.col(f"k{c}").isNotNull())
+    ends = [end(f"v{c}").alias(f"{name}{c}") for c in of for name, end in (("low", F.min), ("high", F.max))]
+    groups = known.groupBy(*[f"k{c}" for c in by]).agg(*ends)
+    differ = groups.agg(*[F.max(F.col(f"low{c}") < F.col(f"high{c}")) for c in of]).first()
+    return [c for c, wrong in zip(of, differ) if not wrong]
 
 
 def _hold(rows: DataFrame, candidates: list[Candidate]) -> set[Candidate]:
     """The candidates that no two rows of the table contradict."""
-    refuted: set[int] = set()
-    for first in range(0, len(candidates), CANDIDATES_AT_ONCE):
-        tried = [{"n": n, "by": by, "of": of} for n, (by, of) in enumerate(candidates[first : first + CANDIDATES_AT_ONCE], first)]
-        tried = F.from_json(F.lit(json.dumps(tried)), "array<struct<n:int,by:array<int>,of:int>>")
-
-        def key(values: str, c: Column) -> Column:
-            return F.transform(c["by"], lambda i: F.col(values)[i])
-
-        checks = F.transform(
-            tried,
-            lambda c: F.struct(
-                c["n"].alias("n"),
-                F.exists(key("v", c), lambda x: x.isNull()).alias("missing"),
-                F.xxhash64(key("v", c)).alias("k1"),
-                F.xxhash64(key("w", c)).alias("k2"),
-                F.col("v")[c["of"]].alias("value"),
-            ),
-        )
-        # Groups are combined before the shuffle, so a frequent value costs one row per task.
-        differing = (
-            rows.select(F.inline(checks))
-            .where("NOT missing AND value IS NOT NULL")
-            .groupBy("n", "k1", "k2")
-            .agg(F.min("value").alias("low"), F.max("value").alias("high"))
-            .where("low < high")
-        )
-        refuted |= {r["n"] for r in differing.select("n").distinct().collect()}
-    return {c for n, c in enumerate(candidates) if n not in refuted}
+    decided = defaultdict(list)
+    for by, of in candidates:
+        decided[by].append(of)
+    # Small tables leave most of a cluster idle, so their jobs overlap.
+    with ThreadPoolExecutor(CHECKS_AT_ONCE) as pool:
+        found = pool.map(lambda by: _decided_by(rows, by, decided[by]), decided)
+        return {(by, c) for by, of in zip(decided, found) for c in of}
 
 
 def _alike(df: DataFrame, decided: set[Candidate]) -> list[list[int]]:
@@ -123,13 +120,12 @@ def column_dependencies(df: DataFrame, max_columns: int = 2) -> list[tuple[list[
 
     A set decides a column if no two rows agree in all of the set and differ in the column; rows
     with a NULL in any of them prove nothing. The empty set decides a column with at most one value.
-    Returns ``(deciding columns, decided column)``. The full check costs rows x remaining candidates,
-    nearly all of which hold.
+    Returns ``(deciding columns, decided column)``. The full check costs rows x deciding sets that are
+    left, most of which hold.
     """
     width = len(df.columns)
-    rows = _hashed(df)
-    sample = _sample(rows, width)
-    rows = _spread(rows)
+    rows = _coded(df)
+    samples = _samples(rows, width)
     decided: set[Candidate] = set()
     groups = [[c] for c in range(width)]
     for size in range(max_columns + 1):
@@ -138,11 +134,11 @@ def column_dependencies(df: DataFrame, max_columns: int = 2) -> list[tuple[list[
         members = {g[0]: g for g in groups}
         candidates = []
         for by in combinations(members, size):
-            wrong = _contradicted(sample, by)
             smaller = [part for n in range(size) for part in combinations(by, n)]
-            candidates += [
-                (by, of) for of in members if of not in by and not wrong[of] and not any((part, of) in decided for part in smaller)
-            ]
+            left = [of for of in members if of not in by and not any((part, of) in decided for part in smaller)]
+            for sample in samples:
+                left = _uncontradicted(sample, by, left) if left else left
+            candidates += [(by, of) for of in left]
         for by, of in _hold(rows, candidates):
             for columns in product(*[members[c] for c in by], members[of]):
                 decided.add((tuple(sorted(columns[:-1])), columns[-1]))

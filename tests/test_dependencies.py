@@ -26,6 +26,7 @@ def brute_force(rows, names, max_columns):
 @pytest.mark.parametrize("sample_rows", [1, 100])
 def test_dependencies_match_brute_force(spark, monkeypatch, sample_rows):
     monkeypatch.setattr(dependencies, "SAMPLE_ROWS", sample_rows)
+    monkeypatch.setattr(dependencies, "LARGE_SAMPLE_ROWS", sample_rows)
     names = ["id", "name", "alias", "a", "b", "a+b", "one.value", "none"]
     pick = random.Random(5)
     rows = []
@@ -41,3 +42,13 @@ def test_dependencies_match_brute_force(spark, monkeypatch, sample_rows):
 
 def test_every_column_of_an_empty_table_is_decided_by_nothing(spark):
     assert dependencies.column_dependencies(spark.createDataFrame([], "a int, b string")) == [([], "a"), ([], "b")]
+
+
+def test_a_rare_exception_is_found_before_the_full_check(spark, monkeypatch):
+    checked = []
+    hold = dependencies._hold
+    monkeypatch.setattr(dependencies, "_hold", lambda rows, candidates: checked.extend(candidates) or hold(rows, candidates))
+    # Of 60,000 rows, one pair agrees in ``group`` and differs in ``kind``.
+    df = spark.range(60_000).selectExpr("id div 2 AS group", "CAST(id = 30001 AS int) AS kind")
+    assert dependencies.column_dependencies(df) == []
+    assert ((0,), 1) not in checked
