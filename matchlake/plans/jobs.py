@@ -73,9 +73,15 @@ def write_validation(raw: Mapping[str, DataFrame], quality_dir: str) -> None:
     written and logged, not enforced.
     """
     report = validation.validation_report(raw)
-    found = {f"{name}_violations": validation.table_violations(df, name) for name, df in raw.items() if name in CONTRACTS}
-    tables = {"raw_validation_report": report, "validation_examples": validation.validation_examples(raw)} | found
-    require_written(write_tables(tables, quality_dir))
+    # Few rows fail; they are kept, so that the listings below don't read whole tables again.
+    failing = {name: df.where(quality.fails(df, CONTRACTS[name])).persist() for name, df in raw.items() if name in CONTRACTS}
+    found = {f"{name}_violations": validation.table_violations(df, name) for name, df in failing.items()}
+    tables = {"raw_validation_report": report, "validation_examples": validation.validation_examples(failing)} | found
+    try:
+        require_written(write_tables(tables, quality_dir))
+    finally:
+        for df in failing.values():
+            df.unpersist()
     for row in read_table(report.sparkSession, quality_dir, "raw_validation_report").collect():
         log.info("validated %s: %s of %s rows failed", row["table"], row["failed"], row["validated"])
 

@@ -129,3 +129,15 @@ def test_match_upsert_rewrites_only_touched_buckets(spark, data_dir, tmp_path):
     row = out.where(F.col("match_id") == mid).collect()
     assert len(row) == 1 and row[0]["match_winner"] == "Fixed XI"
     assert out.count() == matches.select("match_id").distinct().count()
+
+
+def test_violations_are_listed_from_the_failing_rows_alone(spark, scratch_dir, monkeypatch):
+    listed = []
+    listing = jobs.validation.table_violations
+    monkeypatch.setattr(jobs.validation, "table_violations", lambda df, name: listed.append(df.count()) or listing(df, name))
+    teams = spark.createDataFrame([(1, 1, "Reds"), (2, 2, None), (3, 3, "Blues")], "Team_SK bigint, Team_Id bigint, Team_Name string")
+    jobs.write_validation({"teams": teams}, scratch_dir)
+    assert listed == [1]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/raw_validation_report.parquet").collect()] == [("teams", 3, 3, 2, 1, False)]
+    assert spark.read.parquet(f"{scratch_dir}/teams_violations.parquet").count() == 1
+    assert spark.read.parquet(f"{scratch_dir}/validation_examples.parquet").count() == 1
